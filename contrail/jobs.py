@@ -14,7 +14,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.operators import latest, with_seq
 from contrail.plans import airports as ap
 from contrail.plans import audits as au
 from contrail.plans import flights as fl
@@ -80,8 +82,6 @@ def route_report_for_month(spark: SparkSession, source_dir: str,
 
 def route_report_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The route report over the latest record of each flight key."""
-    from contrail.operators import latest
-    from pyspark.sql import functions as F
     records = store_for(spark, source_dir).records()
     keyed = records.filter(F.col("UniqueCarrier").isNotNull() & F.col("Origin").isNotNull()
                            & F.col("Dest").isNotNull())
@@ -114,15 +114,12 @@ def airport_route_summary(spark: SparkSession, source_dir: str,
 
 def load_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The routes table in cell form, numbered in key order."""
-    from contrail.operators import with_seq
     return with_seq(store_for(spark, source_dir).route_cells(), ["row_key", "qualifier"])
 
 
 def routes_cell_lookup(spark: SparkSession, source_dir: str,
                        route_key: str | None = None) -> DataFrame:
     """One route's cells in qualifier order; default the route with the most records."""
-    from contrail.operators import with_seq
-    from pyspark.sql import functions as F
     s = store_for(spark, source_dir)
     if route_key is None:
         o, d = au.busiest_route(s.records()) or ("", "")
@@ -140,9 +137,7 @@ def load_flights_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_flights_tall(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored draft-layout flights table, one row per flight key."""
-    return store_for(spark, source_dir).read("flights_tall").select(
-        "flight_key", "month_key", "day_key", "flight_id", "UniqueCarrier", "DepTime",
-        "ArrTime", "FlightNum", "Origin", "Dest", "TailNum", "Distance")
+    return store_for(spark, source_dir).flights_tall()
 
 
 def flights_by_day(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:

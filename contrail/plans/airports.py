@@ -119,3 +119,64 @@ def airport_cells(airports: DataFrame) -> DataFrame:
     """The airports table in cell form, family ``I``, numbered in key order."""
     cells = to_cells(airports, "iata", "I", ATTRIBUTES)
     return with_seq(cells, ["row_key", "family", "qualifier"])
+
+
+# Reference SQL (DuckDB, over the source tables as views) used to test the
+# airports jobs.  Fields are taken with the same CSV field pattern; the
+# whitespace class lists the same characters as the Spark stripping.
+_FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_WS = (r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+PARSED_LINES_SQL = f"""
+SELECT l.line_no, l.line, len(f) AS n_fields, f, p.line_no IS NOT NULL AS patched,
+       p.iata AS p_iata, p.airport AS p_airport, p.city AS p_city, p.state AS p_state,
+       p.country AS p_country, p.lat AS p_lat, p.long AS p_long
+FROM (SELECT line_no, line,
+             list_transform(regexp_extract_all(line, '{_FIELD_PATTERN}', 1),
+                            lambda x: CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"'
+                                      THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+      FROM airport_lines WHERE line_no > 1) l
+LEFT JOIN airport_patches p ON l.line_no = p.line_no"""
+
+MALFORMED_LINES_SQL = f"""
+SELECT line_no, CAST(n_fields AS INT) AS n_fields, line, patched FROM ({PARSED_LINES_SQL})
+WHERE n_fields <> 7"""
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+LOAD_AIRPORTS_SQL = f"""
+WITH rec AS (
+  SELECT line_no,
+         CASE WHEN patched THEN p_iata ELSE f[1] END AS iata,
+         {_strip_sql("CASE WHEN patched THEN p_airport ELSE f[2] END")} AS airport,
+         {_strip_sql("CASE WHEN patched THEN p_city ELSE f[3] END")} AS city,
+         {_strip_sql("CASE WHEN patched THEN p_state ELSE f[4] END")} AS state,
+         {_strip_sql("CASE WHEN patched THEN p_country ELSE f[5] END")} AS country,
+         {_strip_sql("CASE WHEN patched THEN p_lat ELSE f[6] END")} AS lat,
+         {_strip_sql("CASE WHEN patched THEN p_long ELSE f[7] END")} AS long
+  FROM ({PARSED_LINES_SQL}) WHERE patched OR n_fields = 7)
+SELECT iata, airport, city, state, country, lat, long FROM (
+  SELECT *, row_number() OVER (PARTITION BY iata ORDER BY line_no DESC) AS keep_rn FROM rec)
+WHERE keep_rn = 1"""
+
+SMALLEST_AIRPORT_SQL = f"""
+WITH a AS ({LOAD_AIRPORTS_SQL}) SELECT * FROM a WHERE iata = (SELECT min(iata) FROM a)"""
+
+SMALLEST_AIRPORT_PLACE_SQL = f"""
+WITH a AS ({LOAD_AIRPORTS_SQL}) SELECT iata, city, lat, long FROM a WHERE iata = (SELECT min(iata) FROM a)"""
+
+MALFORMED_LINE_TEXT_SQL = f"""
+SELECT line_no, line FROM airport_lines WHERE line_no IN (SELECT line_no FROM ({MALFORMED_LINES_SQL}))"""
+
+SEVEN_COMMA_LINES_SQL = """
+SELECT line_no, line FROM airport_lines WHERE regexp_matches(line, ',.*,.*,.*,.*,.*,.*,')"""
+
+AIRPORT_CELLS_SQL = f"""
+WITH a AS ({LOAD_AIRPORTS_SQL}),
+cells AS (UNPIVOT a ON airport, city, state, country, lat, long INTO NAME qualifier VALUE value)
+SELECT iata AS row_key, 'I' AS family, qualifier, value,
+       row_number() OVER (ORDER BY iata, qualifier) AS seq FROM cells"""

@@ -199,3 +199,95 @@ def reconcile(airport_lines: DataFrame, airports: DataFrame, records: DataFrame,
         .unionByName(route_cells.agg(F.count_distinct("row_key").alias("loaded"))
                      .withColumn("table_name", F.lit("routes"))))
     return compare_counts(expected, loaded)
+
+
+# Reference SQL (DuckDB, over the source tables as views) used to test the
+# audit jobs.
+_CONTENT_SQL = ", ".join(CONTENT)
+_KEY_SQL = ", ".join(FLIGHT_KEY)
+_KEYED_SQL = "UniqueCarrier IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL"
+_DAY_SQL = "printf('%04d%02d%02d', Year, Month, DayofMonth)"
+_FID_SQL = "UniqueCarrier || CAST(FlightNum AS VARCHAR) || Origin || Dest"
+
+DAILY_FLIGHT_COUNTS_SQL = f"""
+SELECT day_key, records, loaded, set_aside, records - set_aside - loaded AS collapsed FROM (
+  SELECT {_DAY_SQL} AS day_key, count(*) AS records,
+         count(DISTINCT CASE WHEN {_KEYED_SQL} THEN {_FID_SQL} END) AS loaded,
+         count(*) FILTER (WHERE NOT ({_KEYED_SQL})) AS set_aside
+  FROM flight_records GROUP BY ALL)"""
+
+DUPLICATE_DATE_NUMBER_SQL = """
+SELECT Year, Month, DayofMonth, FlightNum, count(*) AS n FROM flight_records
+GROUP BY ALL HAVING count(*) > 1"""
+
+DISTINCT_KEY_COUNT_SQL = f"""
+SELECT 'day' AS key_name, count(*) AS distinct_values FROM (SELECT DISTINCT Year, Month, DayofMonth FROM flight_records)
+UNION ALL
+SELECT 'route', count(*) FROM (SELECT DISTINCT Origin, Dest FROM flight_records
+                               WHERE Origin IS NOT NULL AND Dest IS NOT NULL)
+UNION ALL
+SELECT 'flight', count(*) FROM (SELECT DISTINCT {_KEY_SQL} FROM flight_records WHERE {_KEYED_SQL})"""
+
+RESTATED_FLIGHTS_SQL = f"""
+WITH v AS (SELECT {_CONTENT_SQL}, count(*) AS c, min(src_seq) AS f, max(src_seq) AS l
+           FROM flight_records WHERE {_KEYED_SQL} GROUP BY ALL)
+SELECT {_KEY_SQL}, sum(c) AS records, count(*) AS versions, min(f) AS first_seq, max(l) AS last_seq
+FROM v GROUP BY {_KEY_SQL} HAVING count(*) >= 2"""
+
+REPEATED_RECORDS_SQL = f"""
+SELECT min(src_seq) AS first_seq, {_KEY_SQL}, count(*) AS copies FROM flight_records
+GROUP BY {_CONTENT_SQL} HAVING count(*) >= 2"""
+
+LATE_FILED_SQL = f"""
+SELECT src_seq, src_file, src_line, {_KEY_SQL} FROM flight_records
+WHERE Year < CAST(substr(src_file, 1, 4) AS INT)"""
+
+QUARANTINE_SQL = """
+SELECT src_seq, src_file, src_line,
+       concat_ws(',', CASE WHEN UniqueCarrier IS NULL THEN 'UniqueCarrier' END,
+                      CASE WHEN Origin IS NULL THEN 'Origin' END,
+                      CASE WHEN Dest IS NULL THEN 'Dest' END) AS reason
+FROM flight_records WHERE UniqueCarrier IS NULL OR Origin IS NULL OR Dest IS NULL"""
+
+
+def unknown_airport_codes_sql(airports_sql: str) -> str:
+    return f"""
+WITH a AS ({airports_sql}),
+used AS (SELECT Origin AS code, 'Origin' AS role, count(*) AS records FROM flight_records
+         WHERE Origin IS NOT NULL GROUP BY ALL
+         UNION ALL
+         SELECT Dest, 'Dest', count(*) FROM flight_records WHERE Dest IS NOT NULL GROUP BY ALL)
+SELECT * FROM used WHERE code NOT IN (SELECT iata FROM a WHERE iata IS NOT NULL)"""
+
+
+UNKNOWN_CARRIERS_SQL = """
+SELECT UniqueCarrier AS code, count(*) AS records FROM flight_records
+WHERE UniqueCarrier IS NOT NULL AND UniqueCarrier NOT IN (SELECT code FROM carriers) GROUP BY ALL"""
+
+UNKNOWN_TAILS_SQL = """
+SELECT TailNum, count(*) AS records, count(DISTINCT UniqueCarrier) AS carriers FROM flight_records
+WHERE TailNum IS NOT NULL AND TailNum NOT IN (SELECT tailnum FROM plane_data) GROUP BY ALL"""
+
+FLIGHT_KEY_COLLISIONS_SQL = f"""
+SELECT {_DAY_SQL} AS day_key, {_FID_SQL} AS flight_id,
+       count(DISTINCT (UniqueCarrier, FlightNum, Origin, Dest)) AS components, count(*) AS records
+FROM flight_records WHERE {_KEYED_SQL} GROUP BY ALL
+HAVING count(DISTINCT (UniqueCarrier, FlightNum, Origin, Dest)) >= 2"""
+
+BUSIEST_DATE_COUNT_SQL = """
+SELECT Year, Month, DayofMonth, CAST(NULL AS INT) AS FlightNum, count(*) AS records
+FROM flight_records GROUP BY ALL ORDER BY records DESC, Year, Month, DayofMonth LIMIT 1"""
+
+
+def reconcile_sql(airports_sql: str, route_cells_sql: str, flights_sql: str) -> str:
+    return f"""
+WITH e AS (
+  SELECT 'airports' AS table_name, count(*) - 1 AS expected FROM airport_lines
+  UNION ALL SELECT 'flights', count(*) FROM (SELECT DISTINCT Year, Month, DayofMonth FROM flight_records)
+  UNION ALL SELECT 'routes', count(*) FROM (SELECT DISTINCT Origin, Dest FROM flight_records
+                                            WHERE Origin IS NOT NULL AND Dest IS NOT NULL)),
+l AS (
+  SELECT 'airports' AS table_name, count(*) AS loaded FROM ({airports_sql})
+  UNION ALL SELECT 'flights', count(DISTINCT day_key) FROM ({flights_sql})
+  UNION ALL SELECT 'routes', count(DISTINCT row_key) FROM ({route_cells_sql}))
+SELECT table_name, expected, loaded, expected = loaded AS ok FROM e JOIN l USING (table_name)"""

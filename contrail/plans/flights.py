@@ -171,8 +171,7 @@ def day_rows(flights: DataFrame) -> DataFrame:
 def tall_flights(records: DataFrame) -> DataFrame:
     """The draft layout: one row per flight under ``day_key + flight_id``."""
     flights = latest_flights(records)
-    return flights.select(flight_key().alias("flight_key"), "month_key", "day_key", "flight_id",
-                          "UniqueCarrier", *schemas.FLIGHT_DETAIL)
+    return flights.select(flight_key().alias("flight_key"), *TALL_COLUMNS[1:])
 
 
 def write_tall(tall: DataFrame, path: str) -> None:
@@ -181,6 +180,16 @@ def write_tall(tall: DataFrame, path: str) -> None:
          .write.mode("overwrite").partitionBy("month_key").parquet(path))
 
 
+TALL_COLUMNS = ["flight_key", "month_key", "day_key", "flight_id", "UniqueCarrier",
+                *schemas.FLIGHT_DETAIL]
+
+
+def read_tall(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored draft-layout table; ``month_key`` stays text."""
+    return spark.read.schema("flight_key string, " + FLIGHTS_SCHEMA).parquet(path).select(
+        *TALL_COLUMNS)
+
+
 def first_records_per_file(records: DataFrame, n: int) -> DataFrame:
     """The ``n`` records with the smallest line number in each source file.
 
@@ -196,3 +205,66 @@ def first_records_per_file(records: DataFrame, n: int) -> DataFrame:
     w = Window.partitionBy("src_file").orderBy("src_line", "src_seq")
     return (records.withColumn("_file_rn", F.row_number().over(w))
             .filter(F.col("_file_rn") <= n).drop("_file_rn"))
+
+
+# Reference SQL (DuckDB, over the source tables as views) used to test the
+# flights jobs.
+LATEST_FLIGHTS_SQL = """
+WITH keyed AS (
+  SELECT *, printf('%04d%02d%02d', Year, Month, DayofMonth) AS day_key,
+         UniqueCarrier || CAST(FlightNum AS VARCHAR) || Origin || Dest AS flight_id
+  FROM flight_records
+  WHERE UniqueCarrier IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY day_key, flight_id
+                                                      ORDER BY src_seq DESC) AS keep_rn
+                          FROM keyed) WHERE keep_rn = 1)
+SELECT substr(day_key, 1, 6) AS month_key, day_key, flight_id, UniqueCarrier,
+       DepTime, ArrTime, FlightNum, Origin, Dest, TailNum, Distance FROM latest"""
+
+_BUSIEST_DAY_SQL = f"""(SELECT day_key FROM ({LATEST_FLIGHTS_SQL}) GROUP BY day_key
+  ORDER BY count(*) DESC, day_key LIMIT 1)"""
+
+_LOOKUP = ("day_key, flight_id, UniqueCarrier, DepTime, ArrTime, FlightNum, Origin, Dest, "
+           "TailNum, Distance")
+
+BUSIEST_DAY_FLIGHTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY flight_id) AS seq, {_LOOKUP}
+FROM ({LATEST_FLIGHTS_SQL}) WHERE day_key = {_BUSIEST_DAY_SQL}"""
+
+DECEMBER_2021_FLIGHTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY day_key, flight_id) AS seq, {_LOOKUP}
+FROM ({LATEST_FLIGHTS_SQL}) WHERE month_key = '202112'"""
+
+FIRST_DAY_FLIGHTS_SQL = f"""
+WITH f AS ({LATEST_FLIGHTS_SQL})
+SELECT row_number() OVER (ORDER BY day_key, flight_id) AS seq, {_LOOKUP}
+FROM f WHERE day_key IN (SELECT DISTINCT day_key FROM f ORDER BY day_key LIMIT 1)"""
+
+BUSIEST_ORIGIN_DEPARTURES_SQL = f"""
+SELECT row_number() OVER (ORDER BY DepTime ASC NULLS LAST, flight_id) AS seq, {_LOOKUP}
+FROM ({LATEST_FLIGHTS_SQL})
+WHERE day_key = {_BUSIEST_DAY_SQL}
+  AND Origin = (SELECT Origin FROM flight_records WHERE Origin IS NOT NULL GROUP BY Origin
+                ORDER BY count(*) DESC, Origin LIMIT 1)"""
+
+FLIGHT_CELLS_SQL = f"""
+SELECT day_key AS row_key, 'F' AS family, flight_id AS qualifier,
+       json_object('DepTime', DepTime, 'ArrTime', ArrTime, 'FlightNum', FlightNum,
+                   'Origin', Origin, 'Dest', Dest, 'TailNum', TailNum,
+                   'Distance', Distance)::VARCHAR AS value,
+       row_number() OVER (ORDER BY day_key, flight_id) AS seq
+FROM ({LATEST_FLIGHTS_SQL})"""
+
+TALL_FLIGHTS_SQL = f"""
+SELECT day_key || flight_id AS flight_key, month_key, day_key, flight_id, UniqueCarrier,
+       DepTime, ArrTime, FlightNum, Origin, Dest, TailNum, Distance
+FROM ({LATEST_FLIGHTS_SQL})"""
+
+TRIAL_LOAD_SQL = LATEST_FLIGHTS_SQL.replace(
+    "FROM flight_records\n",
+    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY src_line, src_seq)"
+    " AS file_rn FROM flight_records) WHERE file_rn <= 10000)\n")
+
+DAY_ROW_SIZES_SQL = f"""
+SELECT day_key, any_value(month_key) AS month_key, count(*) AS n_flights
+FROM ({LATEST_FLIGHTS_SQL}) GROUP BY day_key"""

@@ -74,6 +74,9 @@ class AirlineStore:
     def flights(self) -> DataFrame:
         return fl.read_flights(self.spark, self.path("flights"))
 
+    def flights_tall(self) -> DataFrame:
+        return fl.read_tall(self.spark, self.path("flights_tall"))
+
     def route_cells(self) -> DataFrame:
         return self.spark.read.schema(ROUTE_CELL_SCHEMA).parquet(self.path("routes"))
 

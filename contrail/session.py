@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``).  Jobs write intermediate tables
-    and published tables below it, never to machine-local folders.
+    and published tables below it.  Only a local session without one gets
+    a fresh folder of its own; on a cluster the setting is required.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that all "
-            "executors share before running contrail jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that all "
+                "executors share before running contrail jobs")
+        # A local session runs every task in this process, so a folder of
+        # this machine is shared by all of them.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

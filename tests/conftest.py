@@ -3,6 +3,9 @@ a result comparison that ignores row order."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+import json
 import math
 import os
 import tempfile
@@ -99,3 +102,18 @@ def assert_same(spark_df, expected: pd.DataFrame, columns=None, rel=1e-9):
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for a, b in zip(g, e):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def json_cells(df: pd.DataFrame) -> pd.DataFrame:
+    """Cells with their JSON values re-encoded canonically, all as text."""
+    out = df.copy()
+    out["value"] = out["value"].map(lambda v: json.dumps(json.loads(v), sort_keys=True))
+    return out.astype(str)
+
+
+def plan_text(df) -> str:
+    """The physical plan that ``explain()`` prints."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from contrail.operators import latest, with_seq
 from contrail.plans import airports as ap
+from contrail.plans import approx as apx
 from contrail.plans import audits as au
 from contrail.plans import flights as fl
+from contrail.plans import models as md
+from contrail.plans import network as nw
 from contrail.plans import routes as rt
 from contrail.plans.store import store_for
 
@@ -306,3 +309,72 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded row keys of each table against the source's counts."""
     s = store_for(spark, source_dir)
     return au.reconcile(s.airport_lines(), s.airports(), s.records(), s.flights(), s.route_cells())
+
+# ---------------------------------------------------------------- network
+
+
+def reachable_airports(spark: SparkSession, source_dir: str, origin: str | None = None) -> DataFrame:
+    """Airports reachable from one airport; default the busiest origin."""
+    records = store_for(spark, source_dir).records()
+    if origin is None:
+        origin = au.busiest_origin(records) or ""
+    return nw.reachable_airports(records, origin)
+
+
+def route_min_stops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fewest legs between every ordered pair of airports."""
+    return nw.route_min_stops(store_for(spark, source_dir).records())
+
+
+def airport_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of the airports, weighted by flights."""
+    return nw.airport_rank(store_for(spark, source_dir).records())
+
+
+def airport_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected parts of the route network, ignoring direction."""
+    return nw.airport_components(store_for(spark, source_dir).records())
+
+# ---------------------------------------------------------------- approximations
+
+
+def approx_distinct_flights_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct flights per day."""
+    return apx.approx_distinct_flights_per_day(store_for(spark, source_dir).records())
+
+
+def approx_route_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of arrival delay per route."""
+    return apx.approx_route_delay_quantiles(store_for(spark, source_dir).records())
+
+
+def approx_top_tails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft flying at least 0.5% of the flights with a known tail."""
+    return apx.heavy_tails(store_for(spark, source_dir).records())
+
+
+def sampled_route_duration(spark: SparkSession, source_dir: str, rate: float = 0.1) -> DataFrame:
+    """Route mean air time estimated from a sample, for routes of 10,000+ flights."""
+    return apx.sampled_route_duration(store_for(spark, source_dir).records(), rate)
+
+
+def approx_carrier_distinct_tails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier."""
+    return apx.approx_carrier_distinct_tails(store_for(spark, source_dir).records())
+
+# ---------------------------------------------------------------- models
+
+
+def arr_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out flights with their predicted arrival delay."""
+    return md.arr_delay_model(store_for(spark, source_dir).records())
+
+
+def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out flights with their predicted probability of cancellation."""
+    return md.cancellation_model(store_for(spark, source_dir).records())
+
+
+def route_delay_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes grouped by delay profile."""
+    return md.route_delay_clusters(store_for(spark, source_dir).records())

@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from contrail.operators import latest, with_seq
 from contrail.plans import airports as ap
+from contrail.plans import amendments as am
 from contrail.plans import approx as apx
 from contrail.plans import audits as au
 from contrail.plans import flights as fl
 from contrail.plans import models as md
 from contrail.plans import network as nw
+from contrail.plans import publish as pb
+from contrail.plans import resume as rs
 from contrail.plans import routes as rt
 from contrail.plans.store import store_for
+from contrail.session import fresh_dir
 
 # ---------------------------------------------------------------- routes
 
@@ -378,3 +382,46 @@ def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_delay_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routes grouped by delay profile."""
     return md.route_delay_clusters(store_for(spark, source_dir).records())
+
+# ---------------------------------------------------------------- table maintenance
+
+
+def upsert_flight_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flights table with the amendments merged in, stored as a new version."""
+    s = store_for(spark, source_dir)
+    path = fresh_dir(spark, "flights-amended")
+    am.write_amended(am.apply_amendments(s.flights(), s.amendments()), path)
+    return am.read_amended(spark, path)
+
+
+def publish_tables(spark: SparkSession, source_dir: str, namespace: str = "airline") -> DataFrame:
+    """Publish airports, flights and routes in a namespace and list them."""
+    s = store_for(spark, source_dir)
+    pb.publish(spark, s.airports(), namespace, "airports", sort_by=["iata"])
+    pb.publish(spark, s.flights(), namespace, "flights", partition_by=["month_key"],
+               sort_by=["day_key", "flight_id"])
+    pb.publish(spark, rt.route_report(s.records()), namespace, "routes",
+               sort_by=["route_key", "rank"])
+    return pb.list_tables(spark, namespace)
+
+
+def reload_routes(spark: SparkSession, source_dir: str, namespace: str = "airline_reload") -> DataFrame:
+    """Load the routes table from the first year's files, then reload it from all."""
+    records = store_for(spark, source_dir).records()
+    first_year = records.filter(F.col("src_file").startswith("2021"))
+    for part in (first_year, records):
+        pb.publish(spark, rt.route_cells(rt.route_report(part)), namespace, "route_cells",
+                   sort_by=["row_key", "qualifier"])
+    return with_seq(spark.table(f"{namespace}.route_cells"), ["row_key", "qualifier"])
+
+
+def resume_flights_load(spark: SparkSession, source_dir: str, batch_lines: int = 10_000,
+                        stop_after: int = 2) -> DataFrame:
+    """A flights load interrupted after ``stop_after`` batches and then resumed."""
+    records = store_for(spark, source_dir).records()
+    folder = fresh_dir(spark, "resumable-load")
+    try:
+        rs.load(records, folder, batch_lines, stop_after=stop_after)
+    except rs.LoadStopped:
+        pass
+    return rs.load(records, folder, batch_lines)

@@ -425,3 +425,19 @@ def resume_flights_load(spark: SparkSession, source_dir: str, batch_lines: int =
     except rs.LoadStopped:
         pass
     return rs.load(records, folder, batch_lines)
+
+
+def monthly_carrier_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and carrier: flights and mean delays."""
+    return au.monthly_carrier_delays(store_for(spark, source_dir).records())
+
+
+def airport_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport: departures, arrivals, routes, carriers and name."""
+    s = store_for(spark, source_dir)
+    return au.airport_traffic(s.records(), s.airports())
+
+
+def arr_delay_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records with an arrival delay far above their route and carrier's usual."""
+    return au.arr_delay_outliers(store_for(spark, source_dir).records())

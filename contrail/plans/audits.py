@@ -291,3 +291,85 @@ l AS (
   UNION ALL SELECT 'flights', count(DISTINCT day_key) FROM ({flights_sql})
   UNION ALL SELECT 'routes', count(DISTINCT row_key) FROM ({route_cells_sql}))
 SELECT table_name, expected, loaded, expected = loaded AS ok FROM e JOIN l USING (table_name)"""
+
+
+def monthly_carrier_delays(records: DataFrame) -> DataFrame:
+    """Per month and carrier: flights and mean departure and arrival delays."""
+    return (records.filter(F.col("UniqueCarrier").isNotNull())
+            .groupBy(F.format_string("%04d%02d", "Year", "Month").alias("month_key"), "UniqueCarrier")
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg("DepDelay").alias("Avg_delay_dep"),
+                 F.avg("ArrDelay").alias("Avg_delay_arr")))
+
+
+def airport_traffic(records: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport code: departures, arrivals, routes, carriers and name.
+
+    Each record counts once as a departure of its origin and once as an
+    arrival at its destination.  The roles are counted per code, role,
+    other end and carrier first (a partial aggregation), then per code.
+    """
+    roles = (records.select(F.col("Origin").alias("code"), F.lit("out").alias("role"),
+                            F.col("Dest").alias("other"), "UniqueCarrier")
+             .unionByName(records.select(F.col("Dest").alias("code"), F.lit("in").alias("role"),
+                                         F.col("Origin").alias("other"), "UniqueCarrier"))
+             .filter(F.col("code").isNotNull())
+             .groupBy("code", "role", "other", "UniqueCarrier").agg(F.count(F.lit(1)).alias("n")))
+    per_code = (roles.groupBy("code")
+                .agg(F.sum(F.when(F.col("role") == "out", F.col("n")).otherwise(0)).cast("long").alias("departures"),
+                     F.sum(F.when(F.col("role") == "in", F.col("n")).otherwise(0)).cast("long").alias("arrivals"),
+                     F.count_distinct("role", "other").alias("routes"),
+                     F.count_distinct("UniqueCarrier").alias("carriers")))
+    names = airports.select(F.col("iata").alias("code"), "airport")
+    return (join_small(per_code, names, "code", "left")
+            .select("code", "airport", "departures", "arrivals", "routes", "carriers"))
+
+
+def arr_delay_outliers(records: DataFrame, min_rows: int = 30, z: float = 3.0) -> DataFrame:
+    """Records whose arrival delay is more than ``z`` deviations above their group's mean.
+
+    Groups are route and carrier with at least ``min_rows`` arrival delays;
+    their mean and population deviation come from one aggregation, and the
+    per-group figures (one row per route and carrier) are joined back.
+    """
+    group = ["Origin", "Dest", "UniqueCarrier"]
+    rows = records.filter(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
+                          & F.col("UniqueCarrier").isNotNull() & F.col("ArrDelay").isNotNull())
+    stats = (rows.groupBy(*group)
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg("ArrDelay").alias("_m"),
+                  F.stddev_pop("ArrDelay").alias("_s"))
+             .filter((F.col("_n") >= min_rows) & (F.col("_s") > 0)))
+    return (join_small(rows.select("src_seq", *group, "ArrDelay"), stats, group, "inner")
+            .filter(F.col("ArrDelay") > F.col("_m") + F.lit(z) * F.col("_s"))
+            .select("src_seq", *group, "ArrDelay",
+                    ((F.col("ArrDelay") - F.col("_m")) / F.col("_s")).alias("z")))
+
+
+MONTHLY_CARRIER_DELAYS_SQL = """
+SELECT printf('%04d%02d', Year, Month) AS month_key, UniqueCarrier, count(*) AS flights,
+       avg(DepDelay) AS Avg_delay_dep, avg(ArrDelay) AS Avg_delay_arr
+FROM flight_records WHERE UniqueCarrier IS NOT NULL GROUP BY ALL"""
+
+
+def airport_traffic_sql(airports_sql: str) -> str:
+    return f"""
+WITH roles AS (
+  SELECT Origin AS code, 'out' AS role, Dest AS other, UniqueCarrier FROM flight_records
+  UNION ALL
+  SELECT Dest, 'in', Origin, UniqueCarrier FROM flight_records),
+per AS (
+  SELECT code, count(*) FILTER (WHERE role = 'out') AS departures,
+         count(*) FILTER (WHERE role = 'in') AS arrivals,
+         count(DISTINCT CASE WHEN other IS NOT NULL THEN role || '|' || other END) AS routes,
+         count(DISTINCT UniqueCarrier) AS carriers
+  FROM roles WHERE code IS NOT NULL GROUP BY code)
+SELECT per.code, a.airport, departures, arrivals, routes, carriers
+FROM per LEFT JOIN ({airports_sql}) a ON a.iata = per.code"""
+
+
+ARR_DELAY_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM flight_records WHERE Origin IS NOT NULL AND Dest IS NOT NULL
+           AND UniqueCarrier IS NOT NULL AND ArrDelay IS NOT NULL),
+g AS (SELECT Origin, Dest, UniqueCarrier, avg(ArrDelay) AS m, stddev_pop(ArrDelay) AS s
+      FROM r GROUP BY ALL HAVING count(*) >= 30 AND stddev_pop(ArrDelay) > 0)
+SELECT r.src_seq, r.Origin, r.Dest, r.UniqueCarrier, r.ArrDelay, (r.ArrDelay - g.m) / g.s AS z
+FROM r JOIN g USING (Origin, Dest, UniqueCarrier) WHERE r.ArrDelay > g.m + 3 * g.s"""

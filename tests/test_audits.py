@@ -59,6 +59,9 @@ CASES = [
     (jobs.unknown_tails, au.UNKNOWN_TAILS_SQL),
     (jobs.flight_key_collisions, au.FLIGHT_KEY_COLLISIONS_SQL),
     (jobs.count_matching, au.BUSIEST_DATE_COUNT_SQL),
+    (jobs.monthly_carrier_delays, au.MONTHLY_CARRIER_DELAYS_SQL),
+    (jobs.airport_traffic, au.airport_traffic_sql(ap.LOAD_AIRPORTS_SQL)),
+    (jobs.arr_delay_outliers, au.ARR_DELAY_OUTLIERS_SQL),
     (jobs.reconcile_counts, au.reconcile_sql(ap.LOAD_AIRPORTS_SQL, rt.LOAD_ROUTES_SQL,
                                              fl.LATEST_FLIGHTS_SQL)),
 ]

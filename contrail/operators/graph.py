@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.joins import is_small
 from contrail.session import cut_lineage
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` in later joins when its size allows it."""
+    return F.broadcast(df) if is_small(df) else df
+
+
 def shortest_legs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest edges from each source to every node it reaches.
 
@@ -22,7 +28,7 @@ def shortest_legs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     newest pairs by one edge and keeps the pairs not seen before.  Returns
     ``(origin, node, legs)`` without the sources themselves.
     """
-    edges = cut_lineage(edges.select("src", "dst").distinct())
+    edges = _small(cut_lineage(edges.select("src", "dst").distinct()))
     seen = cut_lineage(sources.select("origin").distinct()
                        .select("origin", F.col("origin").alias("node"), F.lit(0).alias("legs")))
     frontier = seen
@@ -42,7 +48,7 @@ def shortest_legs(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-5, check_every: int = 10) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
     ``edges`` has ``src``, ``dst`` and ``w``; ``nodes`` has ``node``.
@@ -50,33 +56,35 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     evenly, the scores are proportional to the solution of
     ``x = 1/N + damping * H^T x`` (H the out-weight-normalised edges,
     dangling rows left empty), so no global sum is needed inside a round;
-    the scores are ``x`` divided by its sum at the end.  Rounds stop when
-    the a-posteriori bound ``damping/(1-damping) * |x_k - x_{k-1}|_1`` is
-    below ``tol / N``, checked every ``check_every`` rounds.
+    the scores are ``x`` divided by its sum at the end.  A round is one
+    broadcast join with the edges and one aggregation.  Every node's ``x``
+    is at least ``1/N``, so stopping when
+    ``damping/(1-damping) * |x_k - x_{k-1}|_1 <= tol / N`` bounds each
+    score's relative error by ``tol``; the bound is checked every
+    ``check_every`` rounds.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
-    trans = cut_lineage(edges.join(out_w, "src")
-                        .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
-    base = 1.0 / n
-    x = cut_lineage(nodes.select("node", F.lit(base).alias("x")))
+    trans = _small(cut_lineage(edges.join(out_w, "src")
+                               .select("src", "dst",
+                                       (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p"))))
+    base = nodes.select("node", F.lit(1.0 / n).alias("c"))
+    x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
     rounds = 0
     while True:
         prev = x
         for _ in range(check_every):
             spread = (x.join(trans, x.node == trans.src)
-                      .groupBy(F.col("dst").alias("node"))
-                      .agg(F.sum(F.col("x") * F.col("p")).alias("s")))
-            x = (nodes.join(spread, "node", "left")
-                 .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("x")))
+                      .select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c")))
+            x = (base.unionByName(spread).groupBy("node").agg(F.sum("c").alias("x")))
             rounds += 1
         x = cut_lineage(x)
         diff = (x.join(prev.withColumnRenamed("x", "x0"), "node")
                 .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0])
-        if damping / (1 - damping) * diff <= tol / n or rounds > 10_000:
+        if damping / (1 - damping) * diff <= tol / n or rounds >= 10_000:
             break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
@@ -88,9 +96,9 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Min-label propagation: every round each node takes the smallest label
     among itself and its neighbours, until no label changes.
     """
-    both = cut_lineage(edges.select("src", "dst")
+    both = _small(cut_lineage(edges.select("src", "dst")
                        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                       .filter(F.col("src") != F.col("dst")).distinct())
+                       .filter(F.col("src") != F.col("dst")).distinct()))
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         offered = (labels.join(both, labels.node == both.src)

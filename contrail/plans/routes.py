@@ -213,6 +213,33 @@ def carrier_route_share(records: DataFrame) -> DataFrame:
             .select(*ROUTE_CARRIER, "N_routes", "route_flights", "share"))
 
 
+def attach_route_duration(carriers: DataFrame, durations: DataFrame) -> DataFrame:
+    """Put each route's mean duration on its carrier rows (many to one)."""
+    return carriers.join(durations.select("Origin", "Dest", "Avg_duration"), ROUTE, "left")
+
+
+def attach_carrier_stats(carriers: DataFrame, counts: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Add flights and top aircraft per route and carrier; carriers without a
+    known aircraft keep their row with null aircraft figures."""
+    return (carriers.join(counts, ROUTE_CARRIER, "left")
+            .join(aircraft, ROUTE_CARRIER, "left"))
+
+
+def route_report_joined(records: DataFrame) -> DataFrame:
+    """The route report as four aggregates joined together.
+
+    It gives the same rows as :func:`route_report`, which computes them
+    in one pass without joins; this form serves as a cross-check.
+    """
+    joined = attach_carrier_stats(
+        attach_route_duration(carrier_avg_delays(records), route_avg_duration(records)),
+        carrier_counts(records), most_used_aircraft(records))
+    w = Window.partitionBy(*ROUTE).orderBy(F.col("N_routes").desc(), F.col("UniqueCarrier"))
+    return joined.withColumn("rank", F.row_number().over(w).cast("long")).select(
+        route_key().alias("route_key"), "Origin", "Dest", "rank", "UniqueCarrier", "Avg_delay_dep",
+        "Avg_delay_arr", "N_routes", "TailNum", "N_routes_airplane", "Avg_duration")
+
+
 def get_route(report: DataFrame, origin: str, dest: str) -> DataFrame:
     """The report rows of one directed route, by rank.
 

@@ -441,3 +441,13 @@ def airport_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 def arr_delay_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records with an arrival delay far above their route and carrier's usual."""
     return au.arr_delay_outliers(store_for(spark, source_dir).records())
+
+
+def delay_cause_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and month: delayed flights and delay minutes by cause."""
+    return au.delay_cause_minutes(store_for(spark, source_dir).records())
+
+
+def airport_taxi_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport: mean taxi-out and taxi-in times."""
+    return au.airport_taxi_times(store_for(spark, source_dir).records())

@@ -373,3 +373,46 @@ g AS (SELECT Origin, Dest, UniqueCarrier, avg(ArrDelay) AS m, stddev_pop(ArrDela
       FROM r GROUP BY ALL HAVING count(*) >= 30 AND stddev_pop(ArrDelay) > 0)
 SELECT r.src_seq, r.Origin, r.Dest, r.UniqueCarrier, r.ArrDelay, (r.ArrDelay - g.m) / g.s AS z
 FROM r JOIN g USING (Origin, Dest, UniqueCarrier) WHERE r.ArrDelay > g.m + 3 * g.s"""
+
+
+DELAY_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+
+
+def delay_cause_minutes(records: DataFrame) -> DataFrame:
+    """Per carrier and month: delayed flights and the minutes of delay by cause.
+
+    Causes are recorded only for flights arriving 15 or more minutes late;
+    ``delayed`` counts those flights and each cause column sums its minutes.
+    """
+    delayed = records.filter(F.col("UniqueCarrier").isNotNull() & (F.col("ArrDelay") >= 15))
+    return (delayed.groupBy(F.format_string("%04d%02d", "Year", "Month").alias("month_key"),
+                            "UniqueCarrier")
+            .agg(F.count(F.lit(1)).alias("delayed"),
+                 *[F.sum(c).cast("long").alias(c) for c in DELAY_CAUSES]))
+
+
+def airport_taxi_times(records: DataFrame) -> DataFrame:
+    """Per airport: mean taxi-out of its departures and taxi-in of its arrivals."""
+    out = (records.filter(F.col("Origin").isNotNull()).groupBy(F.col("Origin").alias("code"))
+           .agg(F.count("TaxiOut").alias("departures_timed"), F.avg("TaxiOut").alias("avg_taxi_out")))
+    inn = (records.filter(F.col("Dest").isNotNull()).groupBy(F.col("Dest").alias("code"))
+           .agg(F.count("TaxiIn").alias("arrivals_timed"), F.avg("TaxiIn").alias("avg_taxi_in")))
+    return out.join(inn, "code", "full").select(
+        "code", F.coalesce("departures_timed", F.lit(0)).alias("departures_timed"), "avg_taxi_out",
+        F.coalesce("arrivals_timed", F.lit(0)).alias("arrivals_timed"), "avg_taxi_in")
+
+
+DELAY_CAUSE_MINUTES_SQL = """
+SELECT printf('%04d%02d', Year, Month) AS month_key, UniqueCarrier, count(*) AS delayed,
+       sum(CarrierDelay) AS CarrierDelay, sum(WeatherDelay) AS WeatherDelay, sum(NASDelay) AS NASDelay,
+       sum(SecurityDelay) AS SecurityDelay, sum(LateAircraftDelay) AS LateAircraftDelay
+FROM flight_records WHERE UniqueCarrier IS NOT NULL AND ArrDelay >= 15 GROUP BY ALL"""
+
+AIRPORT_TAXI_TIMES_SQL = """
+WITH o AS (SELECT Origin AS code, count(TaxiOut) AS departures_timed, avg(TaxiOut) AS avg_taxi_out
+           FROM flight_records WHERE Origin IS NOT NULL GROUP BY 1),
+i AS (SELECT Dest AS code, count(TaxiIn) AS arrivals_timed, avg(TaxiIn) AS avg_taxi_in
+      FROM flight_records WHERE Dest IS NOT NULL GROUP BY 1)
+SELECT coalesce(o.code, i.code) AS code, coalesce(departures_timed, 0) AS departures_timed, avg_taxi_out,
+       coalesce(arrivals_timed, 0) AS arrivals_timed, avg_taxi_in
+FROM o FULL JOIN i ON o.code = i.code"""

@@ -62,6 +62,8 @@ CASES = [
     (jobs.monthly_carrier_delays, au.MONTHLY_CARRIER_DELAYS_SQL),
     (jobs.airport_traffic, au.airport_traffic_sql(ap.LOAD_AIRPORTS_SQL)),
     (jobs.arr_delay_outliers, au.ARR_DELAY_OUTLIERS_SQL),
+    (jobs.delay_cause_minutes, au.DELAY_CAUSE_MINUTES_SQL),
+    (jobs.airport_taxi_times, au.AIRPORT_TAXI_TIMES_SQL),
     (jobs.reconcile_counts, au.reconcile_sql(ap.LOAD_AIRPORTS_SQL, rt.LOAD_ROUTES_SQL,
                                              fl.LATEST_FLIGHTS_SQL)),
 ]

@@ -47,44 +47,72 @@ def shortest_legs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return seen.filter(F.col("legs") > 0)
 
 
+def _compose(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Two weighted edge tables in sequence: ``a`` then ``b``, weights multiplied."""
+    left = a.select("src", F.col("dst").alias("mid"), F.col("p").alias("p1"))
+    right = b.select(F.col("src").alias("mid"), "dst", F.col("p").alias("p2"))
+    return (left.join(right, "mid").groupBy("src", "dst")
+            .agg(F.sum(F.col("p1") * F.col("p2")).alias("p")))
+
+
+def _spread(x: DataFrame, trans: DataFrame) -> DataFrame:
+    """``x(src) * p(src, dst)`` per edge, keyed by ``dst``; summing gives ``M x``."""
+    return (x.join(trans, x.node == trans.src)
+            .select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("x")))
+
+
+def _add(*vectors: DataFrame) -> DataFrame:
+    out = vectors[0]
+    for v in vectors[1:]:
+        out = out.unionByName(v)
+    return out.groupBy("node").agg(F.sum("x").alias("x"))
+
+
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-5, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-5, squarings: int = 2, check_every: int = 5) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
     ``edges`` has ``src``, ``dst`` and ``w``; ``nodes`` has ``node``.
     Because dangling nodes and teleports both spread over all nodes
-    evenly, the scores are proportional to the solution of
-    ``x = 1/N + damping * H^T x`` (H the out-weight-normalised edges,
-    dangling rows left empty), so no global sum is needed inside a round;
-    the scores are ``x`` divided by its sum at the end.  A round is one
-    broadcast join with the edges and one aggregation.  Every node's ``x``
-    is at least ``1/N``, so stopping when
-    ``damping/(1-damping) * |x_k - x_{k-1}|_1 <= tol / N`` bounds each
-    score's relative error by ``tol``; the bound is checked every
-    ``check_every`` rounds.
+    evenly, the scores are proportional to ``x = sum_j M^j u`` with
+    ``u = 1/N`` and ``M = damping * H^T`` (H the out-weight-normalised
+    edges, dangling rows left empty); the scores are ``x`` over its sum.
+    With ``s = 2**squarings``, ``M^s`` is built by squaring the edge table
+    and the rounds run ``x <- v + M^s x`` with ``v = u + Mu + ... +
+    M^(s-1) u``, so each round advances ``s`` steps and shrinks the error
+    by ``damping**s``.  Every ``x`` is at least ``1/N``, so stopping when
+    ``q/(1-q) * |x_k - x_{k-1}|_1 <= tol / N`` (``q = damping**s``) bounds
+    each score's relative error by ``tol``.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
-    trans = _small(cut_lineage(edges.join(out_w, "src")
-                               .select("src", "dst",
-                                       (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p"))))
-    base = nodes.select("node", F.lit(1.0 / n).alias("c"))
-    x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    step = cut_lineage(edges.join(out_w, "src")
+                       .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p")))
+    u = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    power = step
+    for _ in range(squarings):
+        power = cut_lineage(_compose(power, power))
+    terms, term, small_step = [u], u, _small(step)
+    for _ in range(2 ** squarings - 1):
+        term = cut_lineage(_add(_spread(term, small_step)))
+        terms.append(term)
+    v = cut_lineage(_add(*terms))
+    jump = _small(power)
+    q = damping ** (2 ** squarings)
+    x = v
     rounds = 0
     while True:
         prev = x
         for _ in range(check_every):
-            spread = (x.join(trans, x.node == trans.src)
-                      .select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c")))
-            x = (base.unionByName(spread).groupBy("node").agg(F.sum("c").alias("x")))
+            x = _add(v, _spread(x, jump))
             rounds += 1
         x = cut_lineage(x)
         diff = (x.join(prev.withColumnRenamed("x", "x0"), "node")
                 .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0])
-        if damping / (1 - damping) * diff <= tol / n or rounds >= 10_000:
+        if q / (1 - q) * diff <= tol / n or rounds >= 10_000:
             break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))

@@ -19,9 +19,11 @@ def latest(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
     be unique within a key so the result is deterministic.  Planned as a
     ``row_number() = 1`` window, which Spark runs as a partial group limit
     before the shuffle, so a key repeated millions of times is reduced on
-    the map side and never gathered into one task.
+    the map side and never gathered into one task.  A 64-bit hash of the
+    key leads the partitioning, so the sort compares that fixed-width
+    prefix before the (often shared-prefix) key text.
     """
-    w = Window.partitionBy(*key).orderBy(*[_desc(c) for c in order])
+    w = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*[_desc(c) for c in order])
     return (df.withColumn("_latest_rn", F.row_number().over(w))
               .filter(F.col("_latest_rn") == 1)
               .drop("_latest_rn"))

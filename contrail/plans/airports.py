@@ -121,7 +121,7 @@ def airport_cells(airports: DataFrame) -> DataFrame:
     return with_seq(cells, ["row_key", "family", "qualifier"])
 
 
-# Reference SQL (DuckDB, over the source tables as views) used to test the
+# Expected-result SQL (DuckDB, over the source tables as views) used to test the
 # airports jobs.  Fields are taken with the same CSV field pattern; the
 # whitespace class lists the same characters as the Spark stripping.
 _FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'

@@ -57,7 +57,7 @@ def read_amended(spark, path: str) -> DataFrame:
     return spark.read.schema(AMENDED_SCHEMA).parquet(path).select(*COLUMNS)
 
 
-# Reference SQL (DuckDB, over the source tables as views) used to test the
+# Expected-result SQL (DuckDB, over the source tables as views) used to test the
 # merge: latest flights, winning amendments, then a full outer merge.
 UPSERT_AMENDMENTS_SQL = f"""
 WITH base AS ({fl.LATEST_FLIGHTS_SQL}),

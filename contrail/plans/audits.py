@@ -201,7 +201,7 @@ def reconcile(airport_lines: DataFrame, airports: DataFrame, records: DataFrame,
     return compare_counts(expected, loaded)
 
 
-# Reference SQL (DuckDB, over the source tables as views) used to test the
+# Expected-result SQL (DuckDB, over the source tables as views) used to test the
 # audit jobs.
 _CONTENT_SQL = ", ".join(CONTENT)
 _KEY_SQL = ", ".join(FLIGHT_KEY)

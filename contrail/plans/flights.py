@@ -207,7 +207,7 @@ def first_records_per_file(records: DataFrame, n: int) -> DataFrame:
             .filter(F.col("_file_rn") <= n).drop("_file_rn"))
 
 
-# Reference SQL (DuckDB, over the source tables as views) used to test the
+# Expected-result SQL (DuckDB, over the source tables as views) used to test the
 # flights jobs.
 LATEST_FLIGHTS_SQL = """
 WITH keyed AS (

@@ -58,7 +58,7 @@ def airport_components(records: DataFrame) -> DataFrame:
     return parts.select(F.col("node").alias("airport"), "component", "size")
 
 
-# Reference SQL (DuckDB, over the source tables as views) used to test the
+# Expected-result SQL (DuckDB, over the source tables as views) used to test the
 # network jobs: shortest legs by a recursive breadth-first search.
 _EDGES_SQL = """edges AS (SELECT DISTINCT Origin AS src, Dest AS dst FROM flight_records
   WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND Origin <> Dest)"""

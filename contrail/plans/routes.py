@@ -284,7 +284,7 @@ def route_cells(report: DataFrame) -> DataFrame:
     return ranked.unionByName(summary)
 
 
-# Reference SQL (DuckDB, over the source tables as views) used to test the
+# Expected-result SQL (DuckDB, over the source tables as views) used to test the
 # route jobs: the report built the plain way, four aggregates then joins.
 _ROUTED_SQL = "routed AS (SELECT * FROM flight_records WHERE Origin IS NOT NULL AND Dest IS NOT NULL)"
 

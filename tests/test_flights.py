@@ -96,11 +96,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001).sql(sql).df())
 
 
-def test_flight_cells_match_reference_sql(spark, sf001):
+def test_flight_cells_match_expected_sql(spark, sf001):
     got = json_cells(jobs.flights_cell_view(spark, sf001).toPandas())
     exp = json_cells(duck(sf001).sql(fl.FLIGHT_CELLS_SQL).df())
     assert sorted(map(tuple, got.values)) == sorted(map(tuple, exp.values))

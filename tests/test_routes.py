@@ -1,5 +1,5 @@
 """Route report: hand-made cases for the tie, null and direction rules, and
-comparison with the reference SQL over the source tables."""
+comparison with expected-result SQL over the source tables."""
 
 from __future__ import annotations
 
@@ -91,11 +91,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001).sql(sql).df())
 
 
-def test_cells_match_reference_sql(spark, sf001):
+def test_cells_match_expected_sql(spark, sf001):
     got = jobs.load_routes(spark, sf001).toPandas()
     exp = duck(sf001).sql(rt.LOAD_ROUTES_SQL).df()
     assert sorted(map(tuple, json_cells(got).values)) == sorted(map(tuple, json_cells(exp).values))

@@ -37,7 +37,9 @@ def apply_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
     untouched months pass through without a shuffle.
     """
     winners = winning_amendments(amendments)
-    months = F.broadcast(winners.select("month_key").distinct())
+    months = F.broadcast(amendments.filter(fl.keyable(amendments))
+                         .select(F.format_string("%04d%02d", "Year", "Month").alias("month_key"))
+                         .distinct())
     base = flights.withColumn("amended_at", F.lit(None).cast("timestamp"))
     touched = base.join(months, "month_key", "left_semi")
     untouched = base.join(months, "month_key", "left_anti")

@@ -4,6 +4,7 @@ comparison with expected-result SQL over the source tables."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.plans import routes as rt
@@ -106,3 +107,20 @@ def test_flagship_plan_shuffles_twice_and_prunes(spark, sf001):
     assert plan.count("Exchange") == 2
     assert "PushedFilters: [IsNotNull(Origin), IsNotNull(Dest)]" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ranks_run_from_one_to_n(spark, sf001):
+    report = jobs.route_report(spark, sf001)
+    bad = (report.groupBy("route_key")
+           .agg(F.count("*").alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"),
+                F.count_distinct("rank").alias("d"))
+           .filter("lo != 1 OR hi != n OR d != n"))
+    assert bad.count() == 0
+
+
+def test_flights_add_up_to_keyed_records(spark, sf001):
+    report = jobs.route_report(spark, sf001)
+    total = report.agg(F.sum("N_routes")).first()[0]
+    keyed = duck(sf001).sql("SELECT count(*) FROM flight_records WHERE Origin IS NOT NULL AND Dest "
+                            "IS NOT NULL AND UniqueCarrier IS NOT NULL").fetchall()[0][0]
+    assert total == keyed

@@ -11,26 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators import graph, with_seq
+from contrail.session import cut_lineage
 
 
-def route_edges(records: DataFrame) -> DataFrame:
+def route_pairs(records: DataFrame) -> DataFrame:
+    """Records per (origin, destination), nulls included, in the shared folder.
+
+    One pass over the records (merged partially per task); the edges and
+    the nodes are both read from this table, one row per pair.
+    """
+    return cut_lineage(records.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("w")))
+
+
+def route_edges(pairs: DataFrame) -> DataFrame:
     """Directed edges ``(src, dst, w)``: routes between different airports."""
-    return (records.filter(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
-                           & (F.col("Origin") != F.col("Dest")))
-            .groupBy(F.col("Origin").alias("src"), F.col("Dest").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("w")))
+    return (pairs.filter(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
+                         & (F.col("Origin") != F.col("Dest")))
+            .select(F.col("Origin").alias("src"), F.col("Dest").alias("dst"), "w"))
 
 
-def airports_seen(records: DataFrame) -> DataFrame:
+def airports_seen(pairs: DataFrame) -> DataFrame:
     """Every code seen as a non-null origin or destination, as ``node``."""
-    return (records.select(F.col("Origin").alias("node"))
-            .unionByName(records.select(F.col("Dest").alias("node")))
+    return (pairs.select(F.col("Origin").alias("node"))
+            .unionByName(pairs.select(F.col("Dest").alias("node")))
             .filter(F.col("node").isNotNull()).distinct())
 
 
 def reachable_airports(records: DataFrame, origin: str) -> DataFrame:
     """Airports reachable from ``origin``, with the fewest legs."""
-    edges = route_edges(records)
+    edges = route_edges(route_pairs(records))
     sources = edges.filter(F.col("src") == origin).select(F.col("src").alias("origin")).distinct()
     legs = graph.shortest_legs(edges, sources)
     return legs.select(F.col("node").alias("airport"), F.col("legs").cast("int").alias("legs"))
@@ -38,7 +47,7 @@ def reachable_airports(records: DataFrame, origin: str) -> DataFrame:
 
 def route_min_stops(records: DataFrame) -> DataFrame:
     """Fewest legs between every ordered pair of connected airports."""
-    edges = route_edges(records)
+    edges = route_edges(route_pairs(records))
     sources = edges.select(F.col("src").alias("origin")).distinct()
     legs = graph.shortest_legs(edges, sources)
     return legs.select(F.col("origin").alias("from_airport"), F.col("node").alias("to_airport"),
@@ -47,14 +56,16 @@ def route_min_stops(records: DataFrame) -> DataFrame:
 
 def airport_rank(records: DataFrame) -> DataFrame:
     """PageRank of each airport, flights as edge weights, with its position."""
-    scores = graph.pagerank(route_edges(records), airports_seen(records))
+    pairs = route_pairs(records)
+    scores = graph.pagerank(route_edges(pairs), airports_seen(pairs))
     ranked = with_seq(scores, [F.col("score").desc(), "node"], name="rank_pos")
     return ranked.select(F.col("node").alias("airport"), "score", "rank_pos")
 
 
 def airport_components(records: DataFrame) -> DataFrame:
     """Connected parts of the network, ignoring direction."""
-    parts = graph.components(route_edges(records), airports_seen(records))
+    pairs = route_pairs(records)
+    parts = graph.components(route_edges(pairs), airports_seen(pairs))
     return parts.select(F.col("node").alias("airport"), "component", "size")
 
 

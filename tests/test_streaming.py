@@ -70,3 +70,46 @@ def test_daily_counts_keep_late_records(spark, tmp_path):
            sj.daily_counts(sj.record_stream(spark, _land(files, str(tmp_path / "l"), 3)),
                            str(tmp_path / "o")).collect()}
     assert got == {"20210101": (5, 2), "20210102": (1, 1), "20201231": (1, 1)}
+
+
+def _amendments(spark, rows):
+    from contrail import schemas
+    names = [f.name for f in schemas.FLIGHT_AMENDMENTS.fields]
+    full = []
+    for r in rows:
+        base = {"Year": 2021, "Month": 1, "DayofMonth": 1, "UniqueCarrier": "AA", "FlightNum": 10,
+                "Origin": "ONT", "Dest": "LAS", "Cancelled": 0}
+        base.update(r)
+        full.append(tuple(base.get(n) for n in names))
+    return spark.createDataFrame(full, schemas.FLIGHT_AMENDMENTS)
+
+
+def test_amendment_stream_equals_batch_merge_with_redelivery(spark, tmp_path):
+    import datetime as dt
+    from contrail.plans import amendments as am
+    t = dt.datetime(2021, 3, 1)
+    files = [
+        _amendments(spark, [{"amend_id": 2, "amended_at": t, "DepTime": 710}]),
+        # Delivered later but made earlier: must not win.
+        _amendments(spark, [{"amend_id": 1, "amended_at": t - dt.timedelta(days=1), "DepTime": 705},
+                            {"amend_id": 3, "amended_at": t, "FlightNum": 99, "DepTime": 1}]),
+        # The first message delivered again.
+        _amendments(spark, [{"amend_id": 2, "amended_at": t, "DepTime": 710}]),
+    ]
+    base = fl.latest_flights(records(spark, [dict(KEY, DepTime=700), dict(KEY, FlightNum=11)]))
+    landing = str(tmp_path / "landing")
+    path = _land(files, landing, 3)
+    got = sj.amendment_upsert(sj.amendment_stream(spark, path), base, str(tmp_path / "out"))
+    exp = am.apply_amendments(base, _all(files))
+    assert_same(got, exp.toPandas())
+    rows = {r.flight_id: r for r in got.collect()}
+    assert rows["AA10ONTLAS"].DepTime == 710 and rows["AA99ONTLAS"].DepTime == 1
+    assert rows["AA11ONTLAS"].amended_at is None
+
+
+def test_reconcile_stream_counts_per_file(spark, tmp_path):
+    files = _files(spark)
+    got = {r.src_file: (r.records, r.day_keys, r.first_line, r.last_line) for r in
+           sj.reconcile_counts(sj.record_stream(spark, _land(files, str(tmp_path / "l"), 3)),
+                               str(tmp_path / "o")).collect()}
+    assert got == {"2021-000.csv": (7, 3, 2, 4)}

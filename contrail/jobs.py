@@ -451,3 +451,13 @@ def delay_cause_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
 def airport_taxi_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport: mean taxi-out and taxi-in times."""
     return au.airport_taxi_times(store_for(spark, source_dir).records())
+
+
+def carrier_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and carrier: on-time share of flown flights."""
+    return au.carrier_on_time_rate(store_for(spark, source_dir).records())
+
+
+def cancellation_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, carrier and reason code: cancelled flights and their share."""
+    return au.cancellation_codes(store_for(spark, source_dir).records())

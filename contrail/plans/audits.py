@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail import schemas
@@ -416,3 +416,59 @@ i AS (SELECT Dest AS code, count(TaxiIn) AS arrivals_timed, avg(TaxiIn) AS avg_t
 SELECT coalesce(o.code, i.code) AS code, coalesce(departures_timed, 0) AS departures_timed, avg_taxi_out,
        coalesce(arrivals_timed, 0) AS arrivals_timed, avg_taxi_in
 FROM o FULL JOIN i ON o.code = i.code"""
+
+
+def carrier_on_time_rate(records: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per month and carrier: scheduled, cancelled, diverted, flown and on-time flights.
+
+    A flown flight is neither cancelled nor diverted and has an arrival
+    delay; it is on time when that delay is under ``late_minutes``.
+    ``on_time_rate`` is on-time over flown, null when nothing flew.
+    """
+    flown = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0) & F.col("ArrDelay").isNotNull()
+    counted = (records.filter(F.col("UniqueCarrier").isNotNull())
+               .groupBy(F.format_string("%04d%02d", "Year", "Month").alias("month_key"), "UniqueCarrier")
+               .agg(F.count(F.lit(1)).alias("scheduled"),
+                    F.count(F.when(F.col("Cancelled") == 1, 1)).alias("cancelled"),
+                    F.count(F.when(F.col("Diverted") == 1, 1)).alias("diverted"),
+                    F.count(F.when(flown, 1)).alias("flown"),
+                    F.count(F.when(flown & (F.col("ArrDelay") < late_minutes), 1)).alias("on_time")))
+    return counted.withColumn("on_time_rate", F.try_divide(F.col("on_time"), F.col("flown")).cast("double"))
+
+
+def cancellation_codes(records: DataFrame) -> DataFrame:
+    """Per month, carrier and cancellation code: cancelled flights and their share.
+
+    ``share`` is over all of the carrier's scheduled flights that month;
+    cancelled records without a code appear with a null code.
+    """
+    month = F.format_string("%04d%02d", "Year", "Month").alias("month_key")
+    per_code = (records.filter(F.col("UniqueCarrier").isNotNull())
+                .groupBy(month, "UniqueCarrier", "CancellationCode")
+                .agg(F.count(F.lit(1)).alias("records"), F.sum("Cancelled").alias("cancelled")))
+    scheduled = Window.partitionBy("month_key", "UniqueCarrier")
+    return (per_code.withColumn("scheduled", F.sum("records").over(scheduled))
+            .filter(F.col("cancelled") > 0)
+            .select("month_key", "UniqueCarrier", "CancellationCode",
+                    F.col("cancelled").cast("long").alias("cancelled"),
+                    F.col("scheduled").cast("long").alias("scheduled"),
+                    (F.col("cancelled") / F.col("scheduled")).cast("double").alias("share")))
+
+
+CARRIER_ON_TIME_RATE_SQL = """
+SELECT *, CASE WHEN flown > 0 THEN on_time / flown END AS on_time_rate FROM (
+  SELECT printf('%04d%02d', Year, Month) AS month_key, UniqueCarrier, count(*) AS scheduled,
+         count(*) FILTER (WHERE Cancelled = 1) AS cancelled, count(*) FILTER (WHERE Diverted = 1) AS diverted,
+         count(*) FILTER (WHERE Cancelled = 0 AND Diverted = 0 AND ArrDelay IS NOT NULL) AS flown,
+         count(*) FILTER (WHERE Cancelled = 0 AND Diverted = 0 AND ArrDelay < 15) AS on_time
+  FROM flight_records WHERE UniqueCarrier IS NOT NULL GROUP BY ALL)"""
+
+CANCELLATION_CODES_SQL = """
+WITH s AS (SELECT printf('%04d%02d', Year, Month) AS month_key, UniqueCarrier, count(*) AS scheduled
+           FROM flight_records WHERE UniqueCarrier IS NOT NULL GROUP BY ALL),
+c AS (SELECT printf('%04d%02d', Year, Month) AS month_key, UniqueCarrier, CancellationCode,
+             count(*) AS cancelled
+      FROM flight_records WHERE UniqueCarrier IS NOT NULL AND Cancelled = 1 GROUP BY ALL)
+SELECT c.month_key, c.UniqueCarrier, c.CancellationCode, c.cancelled, s.scheduled,
+       c.cancelled / s.scheduled AS share
+FROM c JOIN s ON c.month_key = s.month_key AND c.UniqueCarrier = s.UniqueCarrier"""

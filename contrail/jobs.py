@@ -22,6 +22,7 @@ from contrail.plans import amendments as am
 from contrail.plans import approx as apx
 from contrail.plans import audits as au
 from contrail.plans import flights as fl
+from contrail.plans import loads
 from contrail.plans import models as md
 from contrail.plans import network as nw
 from contrail.plans import publish as pb
@@ -395,13 +396,23 @@ def upsert_flight_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, source_dir: str, namespace: str = "airline") -> DataFrame:
-    """Publish airports, flights and routes in a namespace and list them."""
+    """Rebuild airports, flights and routes in a namespace and list its tables.
+
+    The loads write straight into a new version folder of the namespace;
+    each table is then dropped and created again over its folder.
+    """
     s = store_for(spark, source_dir)
-    pb.publish(spark, s.airports(), namespace, "airports", sort_by=["iata"])
-    pb.publish(spark, s.flights(), namespace, "flights", partition_by=["month_key"],
-               sort_by=["day_key", "flight_id"])
-    pb.publish(spark, rt.route_report(s.records()), namespace, "routes",
-               sort_by=["route_key", "rank"])
+    folder = pb.version_folder(spark, namespace)
+    paths = loads.load_airports(s.airport_lines(), s.airport_patches(), folder)
+    paths.update(loads.load_flights(s.records(), folder))
+    paths["routes"] = f"{folder}/routes"
+    loads.write_route_report(rt.route_report(s.records()), paths["routes"])
+    pb.register(spark, namespace, "airports", paths["airports"], ap.read_airports(
+        spark, paths["airports"]).schema)
+    pb.register(spark, namespace, "flights", paths["flights"],
+                fl.read_flights(spark, paths["flights"]).schema, ["month_key"])
+    pb.register(spark, namespace, "routes", paths["routes"],
+                spark.read.parquet(paths["routes"]).schema)
     return pb.list_tables(spark, namespace)
 
 

@@ -52,6 +52,12 @@ def write_route_cells(cells: DataFrame, path: str) -> None:
           .write.mode("overwrite").parquet(path))
 
 
+def write_route_report(report: DataFrame, path: str) -> None:
+    """Store route report rows sorted by route key and rank."""
+    (report.repartitionByRange("route_key", "rank").sortWithinPartitions("route_key", "rank")
+           .write.mode("overwrite").parquet(path))
+
+
 def load_routes(records: DataFrame, folder: str) -> dict[str, str]:
     """The route report in cell form; fails if a rank reaches 99999."""
     paths = {"routes": f"{folder}/routes"}

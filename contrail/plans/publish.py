@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.session import shared_dir
 
@@ -25,6 +26,32 @@ def namespace_location(spark: SparkSession, namespace: str) -> str:
     return spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
 
 
+def version_folder(spark: SparkSession, namespace: str) -> str:
+    """A new, unused folder in the namespace for one build of its tables."""
+    return f"{namespace_location(spark, namespace)}/v-{uuid.uuid4().hex[:12]}"
+
+
+def register(spark: SparkSession, namespace: str, name: str, path: str,
+             schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Point table ``namespace.name`` at a completely written folder.
+
+    Any existing table of that name is dropped first; its files are left
+    where they are.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                        for f in schema.fields if f.name not in partition_by)
+    parts = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                      for f in schema.fields if f.name in partition_by)
+    table = f"{namespace}.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    ddl = f"CREATE TABLE {table} ({columns}{', ' + parts if parts else ''}) USING parquet"
+    if partition_by:
+        ddl += f" PARTITIONED BY ({', '.join(partition_by)})"
+    spark.sql(f"{ddl} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str,
             partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> str:
     """Write ``df`` as table ``namespace.name``, replacing any existing table.
@@ -32,7 +59,7 @@ def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str,
     Rows are range-partitioned and sorted on ``sort_by`` and partitioned
     into folders by ``partition_by``.  Returns the new data folder.
     """
-    path = f"{namespace_location(spark, namespace)}/{name}/v-{uuid.uuid4().hex[:12]}"
+    path = f"{version_folder(spark, namespace)}/{name}"
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
@@ -40,18 +67,7 @@ def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                        for f in df.schema.fields if f.name not in partition_by)
-    parts = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                      for f in df.schema.fields if f.name in partition_by)
-    table = f"{namespace}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    ddl = f"CREATE TABLE {table} ({columns}{', ' + parts if parts else ''}) USING parquet"
-    if partition_by:
-        ddl += f" PARTITIONED BY ({', '.join(partition_by)})"
-    spark.sql(f"{ddl} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    register(spark, namespace, name, path, df.schema, partition_by)
     return path
 
 

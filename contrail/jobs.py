@@ -472,3 +472,8 @@ def carrier_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def cancellation_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, carrier and reason code: cancelled flights and their share."""
     return au.cancellation_codes(store_for(spark, source_dir).records())
+
+
+def route_delay_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per route and month: mean arrival delay and its change over a year."""
+    return rt.route_delay_trend(store_for(spark, source_dir).records())

@@ -410,3 +410,30 @@ LOAD_ROUTES_SQL = _cells_sql(ROUTE_REPORT_SQL)
 BUSIEST_ROUTE_CELLS_SQL = f"""
 SELECT row_key, family, qualifier, value, row_number() OVER (ORDER BY qualifier) AS seq
 FROM ({LOAD_ROUTES_SQL}) WHERE row_key = (SELECT Origin || Dest FROM {_BUSIEST_ROUTE_SQL})"""
+
+
+def route_delay_trend(records: DataFrame) -> DataFrame:
+    """Per route and month: flights, mean arrival delay and its change over a year.
+
+    Months are aggregated first (one row per route and month, merged
+    partially per task); the year-earlier month is then joined on that
+    small table.  ``change`` is null when the route has no delays in the
+    same month of the year before.
+    """
+    monthly = (routed(records)
+               .groupBy("Origin", "Dest", "Year", "Month")
+               .agg(F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("Avg_delay_arr")))
+    earlier = monthly.select("Origin", "Dest", (F.col("Year") + 1).alias("Year"), "Month",
+                             F.col("Avg_delay_arr").alias("_prev"))
+    return (monthly.join(earlier, ["Origin", "Dest", "Year", "Month"], "left")
+            .select(route_key().alias("route_key"), "Origin", "Dest",
+                    F.format_string("%04d%02d", "Year", "Month").alias("month_key"), "flights",
+                    "Avg_delay_arr", (F.col("Avg_delay_arr") - F.col("_prev")).alias("change")))
+
+
+ROUTE_DELAY_TREND_SQL = """
+WITH m AS (SELECT Origin, Dest, Year, Month, count(*) AS flights, avg(ArrDelay) AS Avg_delay_arr
+           FROM flight_records WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY ALL)
+SELECT m.Origin || m.Dest AS route_key, m.Origin, m.Dest, printf('%04d%02d', m.Year, m.Month) AS month_key,
+       m.flights, m.Avg_delay_arr, m.Avg_delay_arr - p.Avg_delay_arr AS change
+FROM m LEFT JOIN m p ON p.Origin = m.Origin AND p.Dest = m.Dest AND p.Year = m.Year - 1 AND p.Month = m.Month"""

@@ -88,6 +88,7 @@ CASES = [
     (jobs.carrier_route_share, rt.CARRIER_ROUTE_SHARE_SQL),
     (jobs.get_route, rt.GET_BUSIEST_ROUTE_SQL),
     (jobs.airport_route_summary, rt.BUSIEST_AIRPORT_ROUTE_SUMMARY_SQL),
+    (jobs.route_delay_trend, rt.ROUTE_DELAY_TREND_SQL),
 ]
 
 

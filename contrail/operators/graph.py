@@ -94,10 +94,11 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     u = nodes.select("node", F.lit(1.0 / n).alias("x"))
     power = step
     for _ in range(squarings):
-        power = cut_lineage(_compose(power, power))
+        power = _compose(power, power)
+    power = cut_lineage(power)
     terms, term, small_step = [u], u, _small(step)
     for _ in range(2 ** squarings - 1):
-        term = cut_lineage(_add(_spread(term, small_step)))
+        term = _add(_spread(term, small_step))
         terms.append(term)
     v = cut_lineage(_add(*terms))
     jump = _small(power)

@@ -24,6 +24,7 @@ def _patches(spark, rows=()):
 
 
 def test_parse_repair_and_strip(spark):
+    # Made-up airport lines for the test; several are malformed on purpose.
     lines = _lines(spark, [
         '"BTR","Baton Rouge Metropolitan, Ryan","Baton Rouge","LA","USA",30.5,-91.1',
         'XYZ,Name, With Comma,City,ST,USA,1.0,2.0',
@@ -45,6 +46,7 @@ def test_parse_repair_and_strip(spark):
 
 
 def test_unicode_whitespace_is_stripped(spark):
+    # A made-up line padded with an ideographic space and a trailing space.
     lines = _lines(spark, ['AAA, Name　,City ,ST,USA,1,2'])
     row = ap.load_airports(lines, _patches(spark)).first()
     assert (row.airport, row.city) == ("Name", "City")

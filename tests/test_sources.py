@@ -12,6 +12,7 @@ from tests.conftest import assert_same
 
 
 def test_csv_text_keeps_empty_and_na(spark, tmp_path):
+    # A made-up file with a quoted comma, doubled quotes and empty fields.
     path = tmp_path / "a.csv"
     path.write_text('iata,airport,state\nAAA,"Name, with comma",NA\nBBB,"Say ""hi""",\n')
     rows = sources.read_csv_text(spark, str(path)).collect()
@@ -60,6 +61,7 @@ def test_line_numbers_across_splits(spark, tmp_path):
 
 
 def test_malformed_file_lines(spark, tmp_path):
+    # Made-up lines, two of them malformed on purpose.
     path = tmp_path / "c.csv"
     path.write_text('a,b,c\n1,2,3\n1,"2,x",3\n1,2,3,4\n1,2\n')
     bad = sources.malformed_file_lines(sources.read_text_lines(spark, str(path)), 3).collect()

@@ -477,3 +477,8 @@ def cancellation_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_delay_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per route and month: mean arrival delay and its change over a year."""
     return rt.route_delay_trend(store_for(spark, source_dir).records())
+
+
+def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each aircraft's legs of a day in order, with ground time and continuity."""
+    return fl.aircraft_rotations(store_for(spark, source_dir).flights())

@@ -17,6 +17,7 @@ from contrail import schemas
 from contrail.functions import (day_key, flight_id, flight_key, month_key,
                                 pack_json)
 from contrail.operators import latest, with_seq
+from contrail.operators.sequence import with_previous
 
 KEY = ["day_key", "flight_id"]
 COLUMNS = list(schemas.FLIGHTS_BY_DAY)
@@ -180,6 +181,30 @@ def write_tall(tall: DataFrame, path: str) -> None:
          .write.mode("overwrite").partitionBy("month_key").parquet(path))
 
 
+def _minutes(hhmm: str):
+    return (F.col(hhmm) / 100).cast("int") * 60 + F.col(hhmm) % 100
+
+
+def aircraft_rotations(flights: DataFrame) -> DataFrame:
+    """Each aircraft's legs of a day in departure order, linked to the leg before.
+
+    Over flights with a tail number and a departure time: the previous
+    leg's flight id, destination and arrival time, the ground minutes
+    between that arrival and this departure (clock difference, so an
+    overnight gap is negative), and ``continues``, whether this leg leaves
+    from where the previous one landed.  The previous leg is found by
+    :func:`with_previous`, which splits a busy aircraft-day across tasks.
+    """
+    legs = flights.filter(F.col("TailNum").isNotNull() & F.col("DepTime").isNotNull())
+    linked = with_previous(legs, ["TailNum", "day_key"], ["DepTime", "flight_id"],
+                           ["flight_id", "Dest", "ArrTime"])
+    return linked.select(
+        "day_key", "TailNum", "flight_id", "UniqueCarrier", "Origin", "Dest", "DepTime", "ArrTime",
+        "prev_flight_id", "prev_Dest", "prev_ArrTime",
+        (_minutes("DepTime") - _minutes("prev_ArrTime")).alias("ground_minutes"),
+        (F.col("Origin") == F.col("prev_Dest")).alias("continues"))
+
+
 TALL_COLUMNS = ["flight_key", "month_key", "day_key", "flight_id", "UniqueCarrier",
                 *schemas.FLIGHT_DETAIL]
 
@@ -268,3 +293,13 @@ TRIAL_LOAD_SQL = LATEST_FLIGHTS_SQL.replace(
 DAY_ROW_SIZES_SQL = f"""
 SELECT day_key, any_value(month_key) AS month_key, count(*) AS n_flights
 FROM ({LATEST_FLIGHTS_SQL}) GROUP BY day_key"""
+
+AIRCRAFT_ROTATIONS_SQL = f"""
+SELECT day_key, TailNum, flight_id, UniqueCarrier, Origin, Dest, DepTime, ArrTime,
+       lag(flight_id) OVER w AS prev_flight_id, lag(Dest) OVER w AS prev_Dest,
+       lag(ArrTime) OVER w AS prev_ArrTime,
+       (DepTime // 100 * 60 + DepTime % 100)
+         - (lag(ArrTime) OVER w // 100 * 60 + lag(ArrTime) OVER w % 100) AS ground_minutes,
+       Origin = lag(Dest) OVER w AS continues
+FROM ({LATEST_FLIGHTS_SQL}) WHERE TailNum IS NOT NULL AND DepTime IS NOT NULL
+WINDOW w AS (PARTITION BY TailNum, day_key ORDER BY DepTime, flight_id)"""

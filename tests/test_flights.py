@@ -92,6 +92,7 @@ CASES = [
     (jobs.airport_departures_by_day, fl.BUSIEST_ORIGIN_DEPARTURES_SQL),
     (jobs.load_flights_tall, fl.TALL_FLIGHTS_SQL),
     (jobs.trial_load_sample, fl.TRIAL_LOAD_SQL),
+    (jobs.aircraft_rotations, fl.AIRCRAFT_ROTATIONS_SQL),
 ]
 
 

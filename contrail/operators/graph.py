@@ -42,7 +42,8 @@ def shortest_legs(edges: DataFrame, sources: DataFrame) -> DataFrame:
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        seen = cut_lineage(seen.unionByName(step))
+        # A union of checkpointed levels: its plan stays shallow.
+        seen = seen.unionByName(step)
         frontier = step
     return seen.filter(F.col("legs") > 0)
 
@@ -69,7 +70,7 @@ def _add(*vectors: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-5, squarings: int = 2, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-5, squarings: int = 1, check_every: int = 8) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
     ``edges`` has ``src``, ``dst`` and ``w``; ``nodes`` has ``node``.
@@ -80,7 +81,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     With ``s = 2**squarings``, ``M^s`` is built by squaring the edge table
     and the rounds run ``x <- v + M^s x`` with ``v = u + Mu + ... +
     M^(s-1) u``, so each round advances ``s`` steps and shrinks the error
-    by ``damping**s``.  Every ``x`` is at least ``1/N``, so stopping when
+    by ``damping**s``.  One squaring (the default) joins the sparse edge
+    table with itself, about edges times mean degree rows; squaring again
+    would join a nearly dense table with itself, cubic in the node count.  Every ``x`` is at least ``1/N``, so stopping when
     ``q/(1-q) * |x_k - x_{k-1}|_1 <= tol / N`` (``q = damping**s``) bounds
     each score's relative error by ``tol``.
     """

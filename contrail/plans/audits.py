@@ -91,7 +91,7 @@ def repeated_records(records: DataFrame) -> DataFrame:
 
 def late_filed(records: DataFrame) -> DataFrame:
     """Records found in a file of a later year than the flight's own date."""
-    file_year = F.substring("src_file", 1, 4).cast("int")
+    file_year = F.substring("src_file", 1, 4).try_cast("int")
     return (records.filter(F.col("Year") < file_year)
             .select("src_seq", "src_file", "src_line", *FLIGHT_KEY))
 

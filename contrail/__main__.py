@@ -1,7 +1,7 @@
 """Run one job from the command line and store or show its result.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ck \\
-        -m contrail route_report /data/airline --out /data/reports/route_report
+    spark-submit --py-files contrail.zip --conf spark.checkpoint.dir=hdfs:///shared/ck \\
+        contrail/__main__.py route_report /data/airline --out /data/reports/route_report
 
     python -m contrail --list
 """

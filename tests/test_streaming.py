@@ -113,3 +113,32 @@ def test_reconcile_stream_counts_per_file(spark, tmp_path):
            sj.reconcile_counts(sj.record_stream(spark, _land(files, str(tmp_path / "l"), 3)),
                                str(tmp_path / "o")).collect()}
     assert got == {"2021-000.csv": (7, 3, 2, 4)}
+
+
+def test_batch_failing_midway_is_replayed_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+    files = _files(spark)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    path = _land(files, landing, 3)
+    calls = {"n": 0}
+
+    def second_output(batch):
+        # Fail the second batch after its first output is written, as a
+        # lost executor would, on the first attempt only.
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure for the test")
+        return batch.select("src_seq")
+
+    outputs = {"first": lambda b: b.select("src_seq"), "second": second_output}
+    try:
+        sj.run_batches(sj.record_stream(spark, path), out, outputs)
+    except Exception:
+        pass
+    sj.run_batches(sj.record_stream(spark, path), out, outputs)
+    for name in ("first", "second"):
+        seqs = [r.src_seq for r in spark.read.parquet(f"{out}/{name}").select("src_seq").collect()]
+        assert sorted(seqs) == sorted(r.src_seq for r in _all(files).select("src_seq").collect())
+    assert spark.read.parquet(f"{out}/first").agg(F.countDistinct("_batch")).first()[0] == 3
+    # Three batches plus one replay of the batch that failed.
+    assert calls["n"] == 4

@@ -125,3 +125,20 @@ def test_flights_add_up_to_keyed_records(spark, sf001):
     keyed = duck(sf001).sql("SELECT count(*) FROM flight_records WHERE Origin IS NOT NULL AND Dest "
                             "IS NOT NULL AND UniqueCarrier IS NOT NULL").fetchall()[0][0]
     assert total == keyed
+
+
+def test_rank_reaching_summary_qualifier_fails_the_load(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import types as T
+
+    def route(carriers):
+        return spark.range(carriers).select(
+            F.lit("AAA").alias("Origin"), F.lit("BBB").alias("Dest"),
+            F.format_string("C%06d", "id").alias("UniqueCarrier"),
+            F.lit(None).cast(T.StringType()).alias("TailNum"),
+            F.lit(60).alias("AirTime"), F.lit(1).alias("DepDelay"), F.lit(2).alias("ArrDelay"))
+
+    ok = rt.route_cells(rt.route_report(route(99_998)))
+    assert ok.filter(F.col("qualifier") == "99998").count() == 1
+    with pytest.raises(PySparkException):
+        rt.route_cells(rt.route_report(route(99_999))).write.format("noop").mode("overwrite").save()

@@ -482,3 +482,8 @@ def route_delay_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each aircraft's legs of a day in order, with ground time and continuity."""
     return fl.aircraft_rotations(store_for(spark, source_dir).flights())
+
+
+def aircraft_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per aircraft and month: days flown, legs, block minutes and continuity."""
+    return fl.aircraft_utilisation(store_for(spark, source_dir).flights())

@@ -205,6 +205,31 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
         (F.col("Origin") == F.col("prev_Dest")).alias("continues"))
 
 
+def aircraft_utilisation(flights: DataFrame) -> DataFrame:
+    """Per tail number and month: days flown, legs, block minutes and continuity.
+
+    Built on :func:`aircraft_rotations`.  Block minutes are arrival minus
+    departure clock time, wrapped past midnight; ``continuing_share`` is
+    the share of legs with a previous leg that leave from where it landed.
+    The counts merge partially per task, so a tail number that holds a
+    large share of all legs (such as a placeholder value) is reduced
+    before it is shuffled.
+    """
+    legs = aircraft_rotations(flights)
+    block = F.when(F.col("ArrTime").isNotNull(),
+                   F.pmod(_minutes("ArrTime") - _minutes("DepTime"), F.lit(1440)))
+    per_day = (legs.groupBy("TailNum", F.substring("day_key", 1, 6).alias("month_key"), "day_key")
+               .agg(F.count(F.lit(1)).alias("legs"), F.sum(block).alias("block"),
+                    F.count("prev_flight_id").alias("linked"),
+                    F.count(F.when(F.col("continues"), 1)).alias("continuing")))
+    return (per_day.groupBy("TailNum", "month_key")
+            .agg(F.count(F.lit(1)).alias("days_flown"),
+                 F.sum("legs").cast("long").alias("legs"),
+                 F.sum("block").cast("long").alias("block_minutes"),
+                 F.try_divide(F.sum("continuing"), F.sum("linked")).cast("double")
+                 .alias("continuing_share")))
+
+
 TALL_COLUMNS = ["flight_key", "month_key", "day_key", "flight_id", "UniqueCarrier",
                 *schemas.FLIGHT_DETAIL]
 
@@ -303,3 +328,12 @@ SELECT day_key, TailNum, flight_id, UniqueCarrier, Origin, Dest, DepTime, ArrTim
        Origin = lag(Dest) OVER w AS continues
 FROM ({LATEST_FLIGHTS_SQL}) WHERE TailNum IS NOT NULL AND DepTime IS NOT NULL
 WINDOW w AS (PARTITION BY TailNum, day_key ORDER BY DepTime, flight_id)"""
+
+AIRCRAFT_UTILISATION_SQL = f"""
+SELECT TailNum, substr(day_key, 1, 6) AS month_key, count(DISTINCT day_key) AS days_flown,
+       count(*) AS legs,
+       sum(CASE WHEN ArrTime IS NOT NULL THEN (((ArrTime // 100 * 60 + ArrTime % 100)
+             - (DepTime // 100 * 60 + DepTime % 100)) % 1440 + 1440) % 1440 END) AS block_minutes,
+       CASE WHEN count(prev_flight_id) > 0
+            THEN count(*) FILTER (WHERE continues) / count(prev_flight_id) END AS continuing_share
+FROM ({AIRCRAFT_ROTATIONS_SQL}) GROUP BY ALL"""

@@ -93,6 +93,7 @@ CASES = [
     (jobs.load_flights_tall, fl.TALL_FLIGHTS_SQL),
     (jobs.trial_load_sample, fl.TRIAL_LOAD_SQL),
     (jobs.aircraft_rotations, fl.AIRCRAFT_ROTATIONS_SQL),
+    (jobs.aircraft_utilisation, fl.AIRCRAFT_UTILISATION_SQL),
 ]
 
 

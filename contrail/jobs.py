@@ -487,3 +487,8 @@ def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
 def aircraft_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per aircraft and month: days flown, legs, block minutes and continuity."""
     return fl.aircraft_utilisation(store_for(spark, source_dir).flights())
+
+
+def airport_hourly_congestion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport and scheduled hour: departures, mean taxi-out and departure delay."""
+    return au.airport_hourly_congestion(store_for(spark, source_dir).records())

@@ -472,3 +472,23 @@ c AS (SELECT printf('%04d%02d', Year, Month) AS month_key, UniqueCarrier, Cancel
 SELECT c.month_key, c.UniqueCarrier, c.CancellationCode, c.cancelled, s.scheduled,
        c.cancelled / s.scheduled AS share
 FROM c JOIN s ON c.month_key = s.month_key AND c.UniqueCarrier = s.UniqueCarrier"""
+
+
+def airport_hourly_congestion(records: DataFrame) -> DataFrame:
+    """Per origin airport and scheduled departure hour: departures, mean taxi-out and delay.
+
+    The hour is the scheduled departure time's hour (``CRSDepTime`` as
+    ``hhmm``, 24 read as 0).  Means skip nulls, so cancelled flights count
+    as departures but not in the means.
+    """
+    hour = F.pmod((F.col("CRSDepTime") / 100).cast("int"), F.lit(24))
+    return (records.filter(F.col("Origin").isNotNull() & F.col("CRSDepTime").isNotNull())
+            .groupBy(F.col("Origin").alias("code"), hour.alias("dep_hour"))
+            .agg(F.count(F.lit(1)).alias("departures"), F.avg("TaxiOut").alias("avg_taxi_out"),
+                 F.avg("DepDelay").alias("avg_dep_delay")))
+
+
+AIRPORT_HOURLY_CONGESTION_SQL = """
+SELECT Origin AS code, CAST(((CRSDepTime // 100) % 24 + 24) % 24 AS INT) AS dep_hour, count(*) AS departures,
+       avg(TaxiOut) AS avg_taxi_out, avg(DepDelay) AS avg_dep_delay
+FROM flight_records WHERE Origin IS NOT NULL AND CRSDepTime IS NOT NULL GROUP BY ALL"""

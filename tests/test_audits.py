@@ -66,6 +66,7 @@ CASES = [
     (jobs.airport_taxi_times, au.AIRPORT_TAXI_TIMES_SQL),
     (jobs.carrier_on_time_rate, au.CARRIER_ON_TIME_RATE_SQL),
     (jobs.cancellation_codes, au.CANCELLATION_CODES_SQL),
+    (jobs.airport_hourly_congestion, au.AIRPORT_HOURLY_CONGESTION_SQL),
     (jobs.reconcile_counts, au.reconcile_sql(ap.LOAD_AIRPORTS_SQL, rt.LOAD_ROUTES_SQL,
                                              fl.LATEST_FLIGHTS_SQL)),
 ]

@@ -27,8 +27,9 @@ SHINGLE = 5
 #: Bands of slots.  A pair of similarity 0.75 misses all bands twice in a million.
 BANDS, ROWS = 48, 5
 SLOTS = 241  # a prime above BANDS * ROWS, so that steps of any size visit every slot
-#: Five standard errors of the estimate below the threshold.
-MARGIN = 0.14
+#: Slots of which one byte each is kept to compare signatures, and five standard
+#: errors of that estimate, by which clusters stay below the threshold.
+COMPARED, MARGIN = 120, 0.2
 GROUP = 2000
 CHUNK_BYTES = 1 << 20
 
@@ -84,7 +85,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [np.append(np.uint64(0), np.cumsum(x, dtype=np.uint64)) for x in (elements, texts.mix(elements))]
             digest = [f"{a:016x}{b:016x}" if f else None for a, b, f in
                       zip(*((s[first[1:]] - s[first[:-1]]).tolist() for s in sums), full)]
-            short = (texts.mix(values) & np.uint64(255)).astype(np.uint8)
+            short = (texts.mix(values[:, :COMPARED]) & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(done, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digest, pa.string()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands[full].ravel())),
@@ -114,7 +115,7 @@ def _similar_signatures(threshold: float):
         for batch in batches:
             src, dst = [], []
             for members in batch.column(0).to_pylist():
-                x = np.frombuffer(b"".join(m["short"] for m in members), np.uint8).reshape(-1, SLOTS)
+                x = np.frombuffer(b"".join(m["short"] for m in members), np.uint8).reshape(-1, COMPARED)
                 a, b = _edges([m["id"] for m in members],
                               _spanning(len(x), lambda i: (x == x[i]).mean(axis=1) >= threshold))
                 src += a
@@ -190,10 +191,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = cut_lineage(source.mapInArrow(
         _signatures, "id long, n_shingles long, digest string, bands array<long>, short binary"))
-    same = (signed.filter(F.col("digest").isNotNull() & F.col("id").isNotNull())
-            .groupBy("digest").agg(F.min("id").alias("id")))
     # One row per distinct set: the others differ in their id only.
-    leads = signed.join(same, ["digest", "id"], "left_semi").dropDuplicates(["id"])
+    leads = cut_lineage(signed.filter(F.col("digest").isNotNull() & F.col("id").isNotNull()).groupBy("digest")
+                        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("short").alias("short")))
     keys = leads.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lead")).filter("n > 1")
     found = cut_lineage(keys.join(shared, "key"))
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     members = join_small(source, clusters.withColumnRenamed("node", "id"), "id", "inner").dropDuplicates(["id"])
     links = cut_lineage(_confirmed(members, percent, group))
     groups = components(links, links.select(F.explode(F.array("src", "dst")).alias("node")))
-    named = (same.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+    named = (leads.select("digest", "id").join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
              .select("digest", F.coalesce("component", "id").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (signed.select("id", "n_shingles", "digest").join(named, "digest", "left")

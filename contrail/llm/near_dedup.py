@@ -115,6 +115,7 @@ def _similar_signatures(threshold: float):
         for batch in batches:
             src, dst = [], []
             for members in batch.column(0).to_pylist():
+                members.sort(key=lambda m: m["id"])  # lists that share documents then give the same links
                 x = np.frombuffer(b"".join(m["short"] for m in members), np.uint8).reshape(-1, COMPARED)
                 a, b = _edges([m["id"] for m in members],
                               _spanning(len(x), lambda i: (x == x[i]).mean(axis=1) >= threshold))

@@ -17,9 +17,8 @@ WHITESPACE_CLASS = (r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A"
 _OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # One CSV field: a double-quoted field (a doubled quote inside stands for
-# one quote) or a run of non-comma characters, each after a line start or
-# a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# one quote) or a run of non-comma characters, each after a comma.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _c(c) -> Column:
@@ -42,7 +41,8 @@ def csv_fields(line) -> Column:
     which commas do not split and a doubled quote is one quote.  The
     enclosing quotes are removed.  The array size is the field count.
     """
-    raw = F.regexp_extract_all(_c(line), F.lit(_CSV_FIELD), 1)
+    # A comma in front lets the first field, which may be empty, start like the others.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(_CSV_FIELD), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -116,8 +116,10 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         x = cut_lineage(x)
         diff = (x.join(prev.withColumnRenamed("x", "x0"), "node")
                 .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0])
-        if q / (1 - q) * diff <= tol / n or rounds >= 10_000:
+        if q / (1 - q) * diff <= tol / n:
             break
+        if rounds >= 10_000:
+            raise RuntimeError(f"PageRank has not converged after {rounds} rounds; allow a larger tol")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 

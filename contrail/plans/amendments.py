@@ -48,7 +48,7 @@ def apply_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
 
 def write_amended(table: DataFrame, path: str) -> None:
     """Store an amended flights table by month, sorted by day and flight."""
-    (table.repartitionByRange("day_key", "flight_id").sortWithinPartitions("day_key", "flight_id")
+    (table.repartitionByRange("day_key", "flight_id").sortWithinPartitions("month_key", "day_key", "flight_id")
           .write.mode("overwrite").partitionBy("month_key").parquet(path))
 
 

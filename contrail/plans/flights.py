@@ -67,10 +67,11 @@ def write_flights(flights: DataFrame, path: str, mode: str = "overwrite") -> Non
 
     Rows are range-partitioned on the key, so each task writes a
     contiguous key range (a busy day is split over several tasks) and
-    each month folder gets a few sorted files.
+    each month folder gets a few sorted files.  The month leads the sort,
+    as the writer would otherwise sort again by month alone.
     """
     (flights.repartitionByRange("day_key", "flight_id")
-            .sortWithinPartitions("day_key", "flight_id")
+            .sortWithinPartitions("month_key", "day_key", "flight_id")
             .write.mode(mode).partitionBy("month_key").parquet(path))
 
 
@@ -177,7 +178,7 @@ def tall_flights(records: DataFrame) -> DataFrame:
 
 def write_tall(tall: DataFrame, path: str) -> None:
     """Store the draft layout partitioned by month and sorted by flight key."""
-    (tall.repartitionByRange("flight_key").sortWithinPartitions("flight_key")
+    (tall.repartitionByRange("flight_key").sortWithinPartitions("month_key", "flight_key")
          .write.mode("overwrite").partitionBy("month_key").parquet(path))
 
 
@@ -240,21 +241,25 @@ def read_tall(spark: SparkSession, path: str) -> DataFrame:
         *TALL_COLUMNS)
 
 
+LINES_PER_BLOCK = 10_000
+
+
 def first_records_per_file(records: DataFrame, n: int) -> DataFrame:
     """The ``n`` records with the smallest line number in each source file.
 
-    A ``row_number() <= n`` filter per file; Spark applies the limit per
-    task before the shuffle once the limit is under
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, which this raises
-    to ``n`` when needed, so a large file is never shuffled whole.
+    Records are counted per block of line numbers first; only the blocks that
+    hold a file's first ``n`` records are then ranked, so a large file is never
+    shuffled whole.
     """
-    spark = records.sparkSession
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(key, "1000")) < n:
-        spark.conf.set(key, str(n))
+    block = F.floor(F.col("src_line") / LINES_PER_BLOCK)
+    before = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (records.groupBy("src_file", block.alias("_block")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .filter(F.col("_before") < n).groupBy("src_file").agg(F.max("_block").alias("_last")))
     w = Window.partitionBy("src_file").orderBy("src_line", "src_seq")
-    return (records.withColumn("_file_rn", F.row_number().over(w))
-            .filter(F.col("_file_rn") <= n).drop("_file_rn"))
+    return (records.join(needed, "src_file").filter(block <= F.col("_last"))
+            .withColumn("_file_rn", F.row_number().over(w)).filter(F.col("_file_rn") <= n)
+            .select(*records.columns))
 
 
 # Expected-result SQL (DuckDB, over the source tables as views) used to test the

@@ -44,8 +44,7 @@ def arr_delay_model(records: DataFrame, seed: int = 7) -> DataFrame:
     """Arrival delay from route, carrier, date, schedule and departure delay.
 
     A linear regression on one-hot categories and the departure delay,
-    solved from the normal equations in one distributed pass while the
-    feature count allows it (MLlib switches to L-BFGS beyond that).
+    fitted with L-BFGS, which works for any number of features.
     Returns the held-out records with ``prediction``.
     """
     usable = _schedule(records).filter(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
@@ -53,7 +52,7 @@ def arr_delay_model(records: DataFrame, seed: int = 7) -> DataFrame:
     train, test = usable.randomSplit([0.8, 0.2], seed=seed)
     model = Pipeline(stages=[*_features(["dep_delay"]),
                              LinearRegression(featuresCol="features", labelCol="ArrDelay",
-                                              regParam=0.01, solver="auto")]).fit(train)
+                                              regParam=0.01, solver="l-bfgs")]).fit(train)
     return model.transform(test).select("src_seq", "Origin", "Dest", "UniqueCarrier", "ArrDelay",
                                         "prediction")
 

@@ -88,3 +88,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001).sql(sql).df())
+
+
+def test_empty_fields_are_kept_wherever_they_stand(spark):
+    import csv
+
+    from pyspark.sql import functions as F
+
+    from contrail.functions.text import csv_fields
+
+    lines = [',Name,City,ST,USA,1,2', 'A,,City,ST,USA,1,', '"","N, x",C,"S ""q""",USA,1,""', '', ',']
+    got = (spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+           .select("i", csv_fields(F.col("line")).alias("f")).orderBy("i").collect())
+    assert [r["f"] for r in got] == [next(csv.reader([x]), None) or [""] for x in lines]

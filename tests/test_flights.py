@@ -106,3 +106,19 @@ def test_flight_cells_match_expected_sql(spark, sf001):
     got = json_cells(jobs.flights_cell_view(spark, sf001).toPandas())
     exp = json_cells(duck(sf001).sql(fl.FLIGHT_CELLS_SQL).df())
     assert sorted(map(tuple, got.values)) == sorted(map(tuple, exp.values))
+
+
+def test_stored_flight_files_are_in_key_order(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from contrail.plans import flights as fl
+
+    records = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    fl.write_flights(fl.latest_flights(records), str(tmp_path / "day"))
+    fl.write_tall(fl.tall_flights(records), str(tmp_path / "tall"))
+    for name, key in (("day", ["day_key", "flight_id"]), ("tall", ["flight_key"])):
+        files = list((tmp_path / name).rglob("*.parquet"))
+        assert files
+        for f in files:
+            rows = list(zip(*(pq.ParquetFile(f).read(columns=key).column(k).to_pylist() for k in key)))
+            assert rows == sorted(rows)

@@ -25,6 +25,7 @@ from contrail.plans import flights as fl
 from contrail.plans import loads
 from contrail.plans import models as md
 from contrail.plans import network as nw
+from contrail.plans import operations as op
 from contrail.plans import publish as pb
 from contrail.plans import resume as rs
 from contrail.plans import routes as rt
@@ -128,19 +129,19 @@ def load_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 def routes_cell_lookup(spark: SparkSession, source_dir: str,
                        route_key: str | None = None) -> DataFrame:
     """One route's cells in qualifier order; default the route with the most records."""
-    s = store_for(spark, source_dir)
+    records = store_for(spark, source_dir).records()
     if route_key is None:
-        o, d = au.busiest_route(s.records()) or ("", "")
+        o, d = au.busiest_route(records) or ("", "")
         route_key = o + d
-    cells = s.route_cells().filter(F.col("row_key") == route_key)
-    return with_seq(cells, ["row_key", "qualifier"])
+    wanted = records.filter(F.concat("Origin", "Dest") == route_key)
+    return with_seq(rt.route_cells(rt.route_report(wanted)), ["row_key", "qualifier"])
 
 # ---------------------------------------------------------------- flights
 
 
 def load_flights_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored flights-by-day table."""
-    return store_for(spark, source_dir).flights()
+    return store_for(spark, source_dir).stored_flights()
 
 
 def load_flights_tall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,32 +149,43 @@ def load_flights_tall(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_for(spark, source_dir).flights_tall()
 
 
-def flights_by_day(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
-    """All flights of one day; default the day with the most flights."""
-    flights = store_for(spark, source_dir).flights()
-    return fl.flights_by_day(flights, day if day is not None else (fl.busiest_day(flights) or ""))
+def flights_by_day(spark: SparkSession, source_dir: str, day: str | None = None,
+                   table: str | None = None) -> DataFrame:
+    """All flights of one day; default the day with the most flights.
 
+    They come from the published flights table named ``table``, or else from
+    the day's source records.
+    """
+    records = store_for(spark, source_dir).records()
+    if day is None:
+        day = fl.busiest_day(records) or ""
+    flights = spark.table(table) if table else fl.latest_flights(fl.records_of_day(records, day))
+    return fl.flights_by_day(flights, day)
 
-def flights_by_month(spark: SparkSession, source_dir: str, month: str = "202112") -> DataFrame:
-    """All flights of one month."""
-    return fl.flights_by_month(store_for(spark, source_dir).flights(), month)
+
+def flights_by_month(spark: SparkSession, source_dir: str, month: str = "202112",
+                     table: str | None = None) -> DataFrame:
+    """All flights of one month, from a published table or from the month's source records."""
+    if table:
+        return fl.flights_by_month(spark.table(table), month)
+    records = fl.records_of_month(store_for(spark, source_dir).records(), month)
+    return fl.flights_by_month(fl.latest_flights(records), month)
 
 
 def scan_limit(spark: SparkSession, source_dir: str, n: int = 1) -> DataFrame:
     """Every flight of the first ``n`` days in key order."""
-    return fl.first_days(store_for(spark, source_dir).flights(), n)
+    return fl.first_days(store_for(spark, source_dir).records(), n)
 
 
 def airport_departures_by_day(spark: SparkSession, source_dir: str, origin: str | None = None,
                               day: str | None = None) -> DataFrame:
     """Departures from one airport on one day."""
-    s = store_for(spark, source_dir)
-    flights = s.flights()
+    records = store_for(spark, source_dir).records()
     if origin is None:
-        origin = au.busiest_origin(s.records()) or ""
+        origin = au.busiest_origin(records) or ""
     if day is None:
-        day = fl.busiest_day(flights) or ""
-    return fl.departures_by_day(flights, origin, day)
+        day = fl.busiest_day(records) or ""
+    return fl.departures_by_day(fl.latest_flights(fl.records_of_day(records, day)), origin, day)
 
 
 def flights_cell_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +208,7 @@ def trial_load_sample(spark: SparkSession, source_dir: str, n: int = 10_000) ->
 
 def load_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored airports table."""
-    return store_for(spark, source_dir).airports()
+    return store_for(spark, source_dir).stored_airports()
 
 
 def get_airport(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
@@ -313,7 +325,7 @@ def count_matching(spark: SparkSession, source_dir: str, year: int | None = None
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded row keys of each table against the source's counts."""
     s = store_for(spark, source_dir)
-    return au.reconcile(s.airport_lines(), s.airports(), s.records(), s.flights(), s.route_cells())
+    return au.reconcile(s.airport_lines(), s.stored_airports(), s.records(), s.stored_flights(), s.route_cells())
 
 # ---------------------------------------------------------------- network
 
@@ -388,10 +400,13 @@ def route_delay_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_flight_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flights table with the amendments merged in, stored as a new version."""
+    """The flights table with the amendments merged in.
+
+    The table is loaded first; the merge then rewrites the amended months only.
+    """
     s = store_for(spark, source_dir)
-    path = fresh_dir(spark, "flights-amended")
-    am.write_amended(am.apply_amendments(s.flights(), s.amendments()), path)
+    path = s.path("flights")
+    am.merge_into(spark, path, s.amendments())
     return am.read_amended(spark, path)
 
 
@@ -492,3 +507,57 @@ def aircraft_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
 def airport_hourly_congestion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport and scheduled hour: departures, mean taxi-out and departure delay."""
     return au.airport_hourly_congestion(store_for(spark, source_dir).records())
+
+# ---------------------------------------------------------------- operations
+
+
+def route_on_time_ranking(spark: SparkSession, source_dir: str, min_flown: int = 10) -> DataFrame:
+    """Per route and month: carriers ranked by on-time rate."""
+    return op.route_on_time_ranking(store_for(spark, source_dir).records(), min_flown)
+
+
+def delay_by_aircraft_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights, cancellations and mean delays by aircraft age."""
+    s = store_for(spark, source_dir)
+    return op.delay_by_aircraft_age(s.records(), s.planes())
+
+
+def tail_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and day: flights flown by another aircraft than planned.
+
+    The flights are written first, split by ``swapped``, so the swapped ones can
+    be read with both tail numbers; the rates are counted from what was written.
+    """
+    s = store_for(spark, source_dir)
+    path = fresh_dir(spark, "tail-swaps")
+    flown = op.planned_and_flown(s.records(), s.aircraft_plan())
+    flown.write.partitionBy("swapped").parquet(path)
+    return op.tail_swap_rates(spark.read.schema(flown.schema).parquet(path))
+
+
+def amendment_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per amended route and carrier: mean delay and duration before and after."""
+    s = store_for(spark, source_dir)
+    return op.amendment_impact(s.records(), s.amendments())
+
+
+def reconstructed_timetable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled times of every flight number and the periods they held."""
+    return op.reconstructed_timetable(store_for(spark, source_dir).records())
+
+
+def delay_cascades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chains of late flights of one aircraft and day."""
+    return op.delay_cascades(store_for(spark, source_dir).records())
+
+
+def missed_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport, carrier and month: scheduled connections and those that broke."""
+    return op.missed_connections(store_for(spark, source_dir).records())
+
+
+def published_day_board(spark: SparkSession, source_dir: str, day: str | None = None,
+                        namespace: str = "airline_board") -> DataFrame:
+    """Publish the tables, then answer one day's board from a session that did not build them."""
+    publish_tables(spark, source_dir, namespace)
+    return pb.day_board(spark.newSession(), namespace, day)

@@ -49,7 +49,12 @@ def unrepaired_lines(lines: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def load_airports(lines: DataFrame, patches: DataFrame) -> DataFrame:
-    """One row per airport code, from the lines and their repairs.
+    """The airports table: one row per code (see :func:`numbered_airports`)."""
+    return numbered_airports(lines, patches).select(*FIELDS)
+
+
+def numbered_airports(lines: DataFrame, patches: DataFrame) -> DataFrame:
+    """One row per airport code with its line number, from the lines and their repairs.
 
     A patched line takes the patch's values (a null stays null); a valid
     line takes its seven fields.  The six attributes lose outer
@@ -64,7 +69,7 @@ def load_airports(lines: DataFrame, patches: DataFrame) -> DataFrame:
               for i, name in enumerate(FIELDS)]
     records = parsed.select("line_no", *values)
     cleaned = records.select("line_no", "iata", *[strip_outer(c).alias(c) for c in ATTRIBUTES])
-    return latest(cleaned, ["iata"], ["line_no"]).select(*FIELDS)
+    return latest(cleaned, ["iata"], ["line_no"]).select("iata", "line_no", *ATTRIBUTES)
 
 
 def write_airports(airports: DataFrame, path: str) -> None:
@@ -163,6 +168,8 @@ SELECT iata, airport, city, state, country, lat, long FROM (
   SELECT *, row_number() OVER (PARTITION BY iata ORDER BY line_no DESC) AS keep_rn FROM rec)
 WHERE keep_rn = 1"""
 
+NUMBERED_AIRPORTS_SQL = LOAD_AIRPORTS_SQL.replace("SELECT iata, airport", "SELECT iata, line_no, airport")
+
 SMALLEST_AIRPORT_SQL = f"""
 WITH a AS ({LOAD_AIRPORTS_SQL}) SELECT * FROM a WHERE iata = (SELECT min(iata) FROM a)"""
 

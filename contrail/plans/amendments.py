@@ -8,7 +8,7 @@ row whole, or is inserted when the yearly files lacked the flight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import latest, upsert
@@ -28,28 +28,35 @@ def winning_amendments(amendments: DataFrame) -> DataFrame:
     return latest(keyed, KEY, ["amended_at", "amend_id"]).select(*COLUMNS)
 
 
-def apply_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
-    """The flights table with the amendments merged in.
+def _months(amendments: DataFrame) -> DataFrame:
+    """The months that amendments touch; one row per month, so few by construction."""
+    return F.broadcast(amendments.filter(fl.keyable(amendments))
+                       .select(F.format_string("%04d%02d", "Year", "Month").alias("month_key"))
+                       .distinct())
 
-    Only the months that amendments touch are shuffled: the set of
-    amended months (one row per month, so small by construction) is
-    broadcast to split the table into touched and untouched months, and
-    untouched months pass through without a shuffle.
-    """
-    winners = winning_amendments(amendments)
-    months = F.broadcast(amendments.filter(fl.keyable(amendments))
-                         .select(F.format_string("%04d%02d", "Year", "Month").alias("month_key"))
-                         .distinct())
+
+def amended_months(flights: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Every flight of the touched months, with the amendments merged in."""
+    touched = flights.join(_months(amendments), "month_key", "left_semi")
+    return upsert(touched.select(*COLUMNS), winning_amendments(amendments), KEY)
+
+
+def apply_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
+    """All flights with the amendments merged in; untouched months are not shuffled."""
     base = flights.withColumn("amended_at", F.lit(None).cast("timestamp"))
-    touched = base.join(months, "month_key", "left_semi")
-    untouched = base.join(months, "month_key", "left_anti")
-    return upsert(touched.select(*COLUMNS), winners, KEY).unionByName(untouched.select(*COLUMNS))
+    untouched = base.join(_months(amendments), "month_key", "left_anti")
+    return amended_months(base, amendments).unionByName(untouched.select(*COLUMNS))
 
 
-def write_amended(table: DataFrame, path: str) -> None:
-    """Store an amended flights table by month, sorted by day and flight."""
-    (table.repartitionByRange("day_key", "flight_id").sortWithinPartitions("month_key", "day_key", "flight_id")
-          .write.mode("overwrite").partitionBy("month_key").parquet(path))
+def merge_into(spark: SparkSession, path: str, amendments: DataFrame) -> None:
+    """Merge the amendments into the flights table stored at ``path``.
+
+    Replaces the folders of the amended months and leaves all others alone.
+    The writer stages the new months and swaps them in when all are written.
+    """
+    merged = amended_months(read_amended(spark, path), amendments)
+    (merged.repartitionByRange("day_key", "flight_id").sortWithinPartitions("month_key", "day_key", "flight_id")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(path))
 
 
 AMENDED_SCHEMA = fl.FLIGHTS_SCHEMA + ", amended_at timestamp"

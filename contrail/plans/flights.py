@@ -41,7 +41,7 @@ def set_aside(records: DataFrame) -> DataFrame:
     """Records that cannot be keyed, with the names of their null key parts."""
     reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in KEY_PARTS])
     return (records.filter(~keyable(records))
-            .select("src_seq", "src_file", "src_line", reason.alias("reason")))
+            .select(*[c for c in schemas.POSITION_COLUMNS if c in records.columns], reason.alias("reason")))
 
 
 def latest_flights(records: DataFrame, order: str = "src_seq") -> DataFrame:
@@ -120,26 +120,49 @@ def departures_by_day(flights: DataFrame, origin: str, day: str) -> DataFrame:
     return with_seq(rows, [F.col("DepTime").asc_nulls_last(), "flight_id"]).select(*LOOKUP_COLUMNS)
 
 
-def first_days(flights: DataFrame, n: int) -> DataFrame:
-    """Every flight of the ``n`` smallest day keys, numbered by day and flight.
+DATE = ["Year", "Month", "DayofMonth"]
 
-    The limit counts row keys (days), not flights.  The n-th smallest day
-    is found first (a distinct-and-limit over the day keys alone) and then
-    used as a plain range filter, which reaches the Parquet scan.
+
+def records_of_day(records: DataFrame, day: str) -> DataFrame:
+    """The source records of one day; the date filter reaches the scan.
+
+    The date is part of a flight's key, so the day's flights follow from these
+    records alone.  A malformed day gives no rows.
     """
-    if n <= 0:
-        return with_seq(flights.filter(F.lit(False)), KEY).select(*LOOKUP_COLUMNS)
-    days = flights.select("day_key").distinct().orderBy("day_key").limit(n)
-    last = days.agg(F.max("day_key")).first()[0]
-    rows = flights.filter(F.lit(False)) if last is None else flights.filter(
-        (F.col("month_key") <= last[:6]) & (F.col("day_key") <= last))
-    return with_seq(rows, KEY).select(*LOOKUP_COLUMNS)
+    if not isinstance(day, str) or not _DAY.fullmatch(day):
+        return records.filter(F.lit(False))
+    return records.filter((F.col("Year") == int(day[:4])) & (F.col("Month") == int(day[4:6]))
+                          & (F.col("DayofMonth") == int(day[6:])))
 
 
-def busiest_day(flights: DataFrame) -> str | None:
+def records_of_month(records: DataFrame, month: str) -> DataFrame:
+    """The source records of one month ``YYYYMM``."""
+    if not isinstance(month, str) or not _MONTH.fullmatch(month):
+        raise ValueError(f"month must be YYYYMM, got {month!r}")
+    return records.filter((F.col("Year") == int(month[:4])) & (F.col("Month") == int(month[4:])))
+
+
+def first_days(records: DataFrame, n: int) -> DataFrame:
+    """Every flight of the first ``n`` days in the records, numbered by day and flight.
+
+    The limit counts row keys (days), not flights.  The n-th day is found
+    first, over the dates alone, and then bounds the scan.
+    """
+    last = None
+    if n > 0:
+        days = records.filter(keyable(records)).select(*DATE).distinct().orderBy(*DATE).limit(n)
+        last = days.agg(F.max(F.struct(*DATE))).first()[0]
+    if last is None:
+        return with_seq(latest_flights(records.filter(F.lit(False))), KEY).select(*LOOKUP_COLUMNS)
+    y, m, d = (F.col(c) for c in DATE)
+    upto = (y < last[0]) | ((y == last[0]) & ((m < last[1]) | ((m == last[1]) & (d <= last[2]))))
+    return with_seq(latest_flights(records.filter(upto)), KEY).select(*LOOKUP_COLUMNS)
+
+
+def busiest_day(records: DataFrame) -> str | None:
     """The day key with the most flights, ties to the smaller."""
-    row = (flights.groupBy("day_key").count()
-           .orderBy(F.col("count").desc(), F.col("day_key")).first())
+    row = (records.filter(keyable(records)).groupBy(*DATE).agg(F.count_distinct(flight_id()).alias("n"))
+           .orderBy(F.col("n").desc(), *DATE).select(day_key()).first())
     return row[0] if row else None
 
 

@@ -8,8 +8,10 @@ twice gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from contrail import schemas, sources
+from contrail.operators import latest
 from contrail.plans import airports as ap
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
@@ -38,6 +40,36 @@ def load_flights(records: DataFrame, folder: str) -> dict[str, str]:
     return paths
 
 
+def load_yearly_files(spark: SparkSession, files, folder: str) -> DataFrame:
+    """Load yearly flight CSV files, as delivered, into a flights-by-day table.
+
+    ``files`` is a folder or a list of paths.  The last record of a flight wins:
+    the later file name, then the later line; both are kept with the flight.
+    Records that cannot be keyed are stored beside the table.
+    """
+    columns = {f.name: f.dataType for f in schemas.FLIGHT_RECORDS.fields
+               if f.name in (*schemas.FLIGHT_KEY, *schemas.FLIGHT_DETAIL)}
+    records = sources.read_csv_lines(spark, files, columns)
+    fl.set_aside(records).write.mode("overwrite").parquet(f"{folder}/flights_quarantine")
+    flights = latest(fl.with_keys(records.filter(fl.keyable(records))), fl.KEY, ["src_file", "src_line"])
+    fl.write_flights(flights.select(*fl.COLUMNS, "src_file", "src_line"), f"{folder}/flights")
+    stored = spark.read.schema(f"{fl.FLIGHTS_SCHEMA}, src_file string, src_line bigint").parquet(f"{folder}/flights")
+    return stored.select(*fl.COLUMNS, "src_file", "src_line")
+
+
+def load_airports_file(spark: SparkSession, file: str, patches: DataFrame, folder: str) -> DataFrame:
+    """Load the airports CSV file, as delivered, into an airports table with line numbers.
+
+    Lines are numbered by their place in the file, header first, which is how the
+    hand repairs name them.  Malformed lines without a repair are stored beside
+    the table.
+    """
+    lines = sources.read_text_lines(spark, file)
+    ap.unrepaired_lines(lines, patches).write.mode("overwrite").parquet(f"{folder}/airports_set_aside")
+    ap.write_airports(ap.numbered_airports(lines, patches), f"{folder}/airports")
+    return spark.read.parquet(f"{folder}/airports")
+
+
 def load_flights_tall(records: DataFrame, folder: str) -> dict[str, str]:
     """The draft layout, stored by month and sorted by flight key."""
     paths = {"flights_tall": f"{folder}/flights_tall"}

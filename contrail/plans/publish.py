@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail import schemas
+from contrail.operators import join_small
 from contrail.session import shared_dir
 
 
@@ -82,3 +84,24 @@ def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def day_board(spark: SparkSession, namespace: str, day: str | None = None) -> DataFrame:
+    """One day's flights with airport names and what is usual for their route and carrier.
+
+    Everything comes from the published tables ``airports``, ``flights`` and
+    ``routes``; the day defaults to the one with the most flights, ties to the
+    smaller.  An unknown day gives no rows.
+    """
+    flights, airports, routes = (spark.table(f"{namespace}.{t}") for t in ("flights", "airports", "routes"))
+    if day is None:
+        busiest = flights.groupBy("day_key").count().orderBy(F.col("count").desc(), "day_key").first()
+        day = busiest[0] if busiest else ""
+    board = flights.filter((F.col("month_key") == day[:6]) & (F.col("day_key") == day))
+    for code, name in (("Origin", "origin_airport"), ("Dest", "dest_airport")):
+        board = join_small(board, airports.select(F.col("iata").alias(code), F.col("airport").alias(name)), code)
+    usual = routes.select("Origin", "Dest", "UniqueCarrier", F.col("rank").alias("carrier_rank"),
+                          "Avg_delay_arr", "Avg_duration")
+    return (join_small(board, usual, ["Origin", "Dest", "UniqueCarrier"])
+            .select("day_key", "flight_id", "UniqueCarrier", *schemas.FLIGHT_DETAIL, "origin_airport", "dest_airport",
+                    "carrier_rank", "Avg_delay_arr", "Avg_duration"))

@@ -1,8 +1,7 @@
-"""Stored airline tables built from one folder of source tables.
+"""One folder of source tables, and the airline tables loaded from them.
 
-The loads run once per store and later jobs read the stored tables, the
-way lookups read a published table: a day lookup reads one month
-partition, an airport lookup one sorted file range.
+A job makes its own store, so a changed source always gives a changed result.
+Lookups filter the sources, or read a published table; only loads write tables.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ class AirlineStore:
     """Sources of one folder and the tables loaded from them.
 
     Tables are written below ``root`` (a fresh folder in the shared
-    folder by default) the first time they are asked for.
+    folder by default) the first time this store is asked for them.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
@@ -52,6 +51,9 @@ class AirlineStore:
     def planes(self) -> DataFrame:
         return sources.read_plane_data(self.spark, self._source("plane_data"))
 
+    def aircraft_plan(self) -> DataFrame:
+        return sources.read_aircraft_plan(self.spark, self._source("aircraft_plan"))
+
     def path(self, table: str) -> str:
         """Path of a stored table, loading it first if needed."""
         if table not in self._paths:
@@ -69,9 +71,17 @@ class AirlineStore:
         return self._paths[table]
 
     def airports(self) -> DataFrame:
-        return ap.read_airports(self.spark, self.path("airports"))
+        """The airports as the sources have them now, not stored."""
+        return ap.load_airports(self.airport_lines(), self.airport_patches())
 
     def flights(self) -> DataFrame:
+        """The flights by day as the sources have them now, not stored."""
+        return fl.latest_flights(self.records())
+
+    def stored_airports(self) -> DataFrame:
+        return ap.read_airports(self.spark, self.path("airports"))
+
+    def stored_flights(self) -> DataFrame:
         return fl.read_flights(self.spark, self.path("flights"))
 
     def flights_tall(self) -> DataFrame:
@@ -84,12 +94,6 @@ class AirlineStore:
         return self.spark.read.parquet(self.path(table))
 
 
-_STORES: dict[tuple[str, str], AirlineStore] = {}
-
-
 def store_for(spark: SparkSession, source_dir: str) -> AirlineStore:
-    """The store of ``source_dir`` for this Spark application, made once."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _STORES:
-        _STORES[key] = AirlineStore(spark, source_dir)
-    return _STORES[key]
+    """A new store of ``source_dir``: every load made through it reads the sources again."""
+    return AirlineStore(spark, source_dir)

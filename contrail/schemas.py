@@ -42,6 +42,12 @@ FLIGHT_AMENDMENTS = _struct([
     ("AirTime", _I), ("DepDelay", _I), ("ArrDelay", _I), ("Cancelled", _I),
 ])
 
+AIRCRAFT_PLAN = _struct([
+    ("plan_id", _L), ("Year", _I), ("Month", _I), ("DayofMonth", _I),
+    ("UniqueCarrier", _S), ("Origin", _S), ("Dest", _S), ("FlightNum", _I),
+    ("PlannedTailNum", _S),
+])
+
 AIRPORT_LINES = _struct([("line_no", _L), ("line", _S)])
 
 AIRPORT_FIELDS = ("iata", "airport", "city", "state", "country", "lat", "long")

@@ -1,14 +1,14 @@
 """Readers for the airline sources: Parquet tables, CSV files and text lines."""
 
-from contrail.sources.files import (malformed_file_lines, read_csv_projected,
+from contrail.sources.files import (malformed_file_lines, read_csv_lines, read_csv_projected,
                                     read_csv_text, read_text_lines,
                                     union_sources)
-from contrail.sources.tables import (read_airport_lines, read_airport_patches,
+from contrail.sources.tables import (read_aircraft_plan, read_airport_lines, read_airport_patches,
                                      read_amendments, read_carriers,
                                      read_flight_records, read_plane_data,
                                      source_path)
 
 __all__ = ["read_flight_records", "read_amendments", "read_airport_lines",
-           "read_airport_patches", "read_carriers", "read_plane_data",
-           "source_path", "read_csv_text", "read_csv_projected", "union_sources",
+           "read_airport_patches", "read_carriers", "read_plane_data", "read_aircraft_plan",
+           "source_path", "read_csv_lines", "read_csv_text", "read_csv_projected", "union_sources",
            "read_text_lines", "malformed_file_lines"]

@@ -44,3 +44,8 @@ def read_carriers(spark: SparkSession, path: str) -> DataFrame:
 def read_plane_data(spark: SparkSession, path: str) -> DataFrame:
     """The aircraft list, one row per tail number."""
     return _read(spark, path, schemas.PLANE_DATA)
+
+
+def read_aircraft_plan(spark: SparkSession, path: str) -> DataFrame:
+    """The plan of which aircraft flies which flight, in the order it was issued."""
+    return _read(spark, path, schemas.AIRCRAFT_PLAN)

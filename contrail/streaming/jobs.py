@@ -173,5 +173,5 @@ def amendment_upsert(stream: DataFrame, flights: DataFrame, folder: str) -> Data
     spark = stream.sparkSession
     staged = batches_of(spark, folder, "amendments", _AMENDMENT_SCHEMA).drop(BATCH)
     merged = am.apply_amendments(flights, staged)
-    am.write_amended(merged, f"{folder}/table")
+    fl.write_flights(merged, f"{folder}/table")
     return am.read_amended(spark, f"{folder}/table")

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 SOURCE_TABLES = ["flight_records", "flight_amendments", "airport_lines",
-                 "airport_patches", "carriers", "plane_data"]
+                 "airport_patches", "carriers", "plane_data", "aircraft_plan"]
 
 
 def data_dir() -> str:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from contrail import jobs, schemas
+from contrail.plans import airports as ap
 from contrail.plans import amendments as am
 from contrail.plans import flights as fl
 from contrail.plans import publish as pb
@@ -82,3 +83,29 @@ def test_resume_after_stop_equals_uninterrupted(spark, sf001, tmp_path):
     assert len(rs.committed(spark, folder)) == 2
     got = rs.load(rec, folder, batch_lines=1000)
     assert_same(got, fl.latest_flights(rec).toPandas())
+
+
+def test_board_answers_from_published_tables(spark, sf001):
+    board = jobs.published_day_board(spark, sf001, namespace="maint_board")
+    exp = duck(sf001).sql(f"""
+        WITH f AS ({fl.BUSIEST_DAY_FLIGHTS_SQL}), a AS ({ap.LOAD_AIRPORTS_SQL}), r AS ({rt.ROUTE_REPORT_SQL})
+        SELECT f.* EXCLUDE (seq), o.airport AS origin_airport, d.airport AS dest_airport, r.rank AS carrier_rank,
+               r.Avg_delay_arr, r.Avg_duration
+        FROM f LEFT JOIN a o ON f.Origin = o.iata LEFT JOIN a d ON f.Dest = d.iata
+        LEFT JOIN r ON f.Origin = r.Origin AND f.Dest = r.Dest AND f.UniqueCarrier = r.UniqueCarrier""").df()
+    assert_same(board, exp)
+    assert pb.day_board(spark.newSession(), "maint_board", "19990101").count() == 0
+
+
+def test_merge_leaves_untouched_months_alone(spark, tmp_path):
+    path = str(tmp_path / "flights")
+    flight = {"UniqueCarrier": "AA", "FlightNum": 1, "Origin": "A", "Dest": "B"}
+    fl.write_flights(fl.latest_flights(records(spark, [{**flight, "DepTime": 100},
+                                                       {**flight, "Month": 2, "DepTime": 200}])), path)
+    before = {m: sorted(f.name for f in (tmp_path / "flights" / f"month_key={m}").glob("*.parquet"))
+              for m in ("202101", "202102")}
+    am.merge_into(spark, path, _amendment(spark, [{"amend_id": 1, "amended_at": dt.datetime(2021, 3, 1), "DepTime": 150}]))
+    after = {m: sorted(f.name for f in (tmp_path / "flights" / f"month_key={m}").glob("*.parquet")) for m in before}
+    assert after["202102"] == before["202102"] and after["202101"] != before["202101"]
+    assert sorted((r.month_key, r.DepTime) for r in am.read_amended(spark, path).collect()) == [
+        ("202101", 150), ("202102", 200)]

@@ -71,3 +71,14 @@ def test_malformed_file_lines(spark, tmp_path):
 def test_fused_report_equals_joined(spark, sf001):
     records = sources.read_flight_records(spark, sources.source_path(sf001, "flight_records"))
     assert_same(rt.route_report(records), rt.route_report_joined(records).toPandas())
+
+
+def test_csv_lines_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "b.csv").write_text('x,name\n1, a \nNA,"q,""z"""\n\n3,NA\n')
+    (tmp_path / "a.csv").write_text("name,more,x\nk,9,7\n")
+    from pyspark.sql import types as T
+
+    from contrail import sources
+    got = sources.read_csv_lines(spark, str(tmp_path), {"x": T.IntegerType(), "name": T.StringType()})
+    assert sorted(map(tuple, got.collect())) == [
+        ("a.csv", 2, 7, "k"), ("b.csv", 2, 1, " a "), ("b.csv", 3, None, 'q,"z"'), ("b.csv", 5, 3, None)]

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.llm import texts
+from contrail.llm.blocks import blocks_for, by_row, from_bytes, pack
 
 ANCHOR = 20
 BLOCK_BYTES = 8 << 20
@@ -196,16 +197,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts as larger than all others.  Integer ids are expected.
     """
     rest = [docs[c] for c in carry]
-    size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
-    blocks = int(size // block_bytes) + 1
+    blocks = blocks_for(docs, text_col, block_bytes)
     source = docs.select(
-        F.pmod(F.xxhash64(F.col(id_col), F.octet_length(text_col)), F.lit(blocks)).cast("int").alias("block"),
+        F.xxhash64(F.col(id_col), F.octet_length(text_col)).alias("key"),
         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
         (F.struct(*rest) if rest else F.lit(0)).alias("rest"))
 
     def pick(table: pa.Table) -> pa.Table:
         block, found = table.column("block")[0].as_py(), []
-        for _, _, data, offsets in texts.chunks(table.column("text")):
+        for _, _, data, offsets in texts.chunks(from_bytes(table.column("rows").to_pylist()).column("text")):
             found.append(texts.distinct(anchors(data, offsets, length)[1]))
         found = texts.distinct(*found)
         return _pack([{"part": part, "block": block, "hashes": found[rows].tobytes()}
@@ -229,7 +229,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             return _pack([], _STRINGS)
         block = table.column("block")[0].as_py()
         common, hot = (np.sort(_joined(shared.column(c), np.uint64)) for c in ("hashes", "hot"))
-        ids, keys, parts = _read(table)
+        ids, keys, parts = _read(from_bytes(table.column("rows").to_pylist()))
         picked = [(first, data, offsets, *anchors(data, offsets, length)) for first, data, offsets in parts]
         every = np.concatenate([h for *_, h in picked] or [np.zeros(0, np.uint64)])
         common = texts.distinct(common, every[texts.later_copies(every)])  # also what only this block repeats
@@ -304,6 +304,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return _pack(out, _CUTS)
 
     def cut(table: pa.Table, cuts: pa.Table) -> pa.Table:
+        table = from_bytes(table.column("rows").to_pylist())
         keys = _read(table)[1]
         key, starts, ends = (_joined(cuts.column(c), k) for c, k in
                              (("keys", np.uint64), ("starts", np.int64), ("ends", np.int64)))
@@ -332,7 +333,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "n_bytes": pa.array(n_bytes, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
                          "n_spans": pa.array(n_spans, pa.int64())})
 
-    held = source.groupBy("block")
+    held = pack(source, by_row(blocks)).groupBy("block")
     shared = held.applyInArrow(pick, _ddl(_ANCHORS)).groupBy("part").applyInArrow(match, _ddl(_SHARED))
     strings = held.cogroup(shared.groupBy("block")).applyInArrow(surround, _ddl(_STRINGS))
     cuts = strings.groupBy("part").applyInArrow(compare, _ddl(_CUTS))

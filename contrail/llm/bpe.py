@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from contrail.llm import texts
 from contrail.llm.blocks import blocks_for, by_number, by_row, from_bytes, pack, table, to_bytes
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 CHUNK_BYTES = 4 << 20
 _WORDS = [("part", pa.int32()), ("block", pa.int32()), ("words", pa.binary())]
 _IDS = [("block", pa.int32()), ("part", pa.int32()), ("ids", pa.binary())]
@@ -72,11 +72,12 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
             new, at = np.unique(hashes, return_index=True)
             fresh = ~texts.among(new, seen)
             raw = data.tobytes()
-            found.append((new[fresh], [raw[a:b] for a, b in zip(starts[at[fresh]], ends[at[fresh]])]))
+            found.append((new[fresh], pa.array([raw[a:b] for a, b in zip(starts[at[fresh]], ends[at[fresh]])],
+                                               pa.binary())))
             seen = texts.distinct(seen, new)
         hashes = np.concatenate([h for h, _ in found] or [seen])
         order = np.argsort(hashes)
-        words = pa.array([w for _, ws in found for w in ws], pa.binary()).take(pa.array(order))
+        words = pa.concat_arrays([pa.array([], pa.binary()), *(w for _, w in found)]).take(pa.array(order))
         return table(_WORDS, [(part, block, to_bytes(pa.table({"word": words.take(pa.array(at))})))
                               for part, at in by_number((hashes[order] % np.uint64(blocks)).astype(np.int64))])
 
@@ -85,11 +86,12 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         coded = pa.chunked_array([c for x in lists for c in x.chunks], pa.binary()).combine_chunks().dictionary_encode()
         if isinstance(coded, pa.ChunkedArray):
             coded = coded.combine_chunks()
-        model, ids = _tokenizer(shared.value), []
+        model, ids = _tokenizer(shared.value), [pa.array([], pa.list_(pa.int32()))]
         words = coded.dictionary.cast(pa.string())
         for i in range(0, len(words), 10_000):
-            ids += [x.ids for x in model.encode_batch_fast(words[i:i + 10_000].to_pylist(), add_special_tokens=False)]
-        ids, out, start = pa.array(ids, pa.list_(pa.int32())), [], 0
+            coded_words = model.encode_batch_fast(words[i:i + 10_000].to_pylist(), add_special_tokens=False)
+            ids.append(pa.array([x.ids for x in coded_words], pa.list_(pa.int32())))
+        ids, out, start = pa.concat_arrays(ids), [], 0
         for block, part, words in zip(asked.column("block").to_pylist(), asked.column("part").to_pylist(), lists):
             mine = ids.take(coded.indices[start:start + len(words)])
             out.append((block, part, to_bytes(pa.table({"ids": mine}))))
@@ -98,8 +100,9 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     def put_back(held: pa.Table, answers: pa.Table) -> pa.Table:
         rows = from_bytes(held.column("rows").to_pylist())
-        split_texts = list(_split(rows.column("text")))
-        known = texts.distinct(*(texts.distinct(h) for *_, h in split_texts))
+        split_texts = [(first, hashes) for *_, first, hashes in _split(rows.column("text"))]
+        rows = rows.drop_columns("text")
+        known = texts.distinct(*(texts.distinct(h) for _, h in split_texts))
         sizes, begin = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
         tokens, total = [np.zeros(0, np.int32)], 0
         places = dict(by_number((known % np.uint64(blocks)).astype(np.int64)))
@@ -110,7 +113,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
             tokens.append(ids.flatten().to_numpy())
             total += n.sum()
         tokens, out = np.concatenate(tokens), []
-        for _, _, _, first, hashes in split_texts:
+        for first, hashes in split_texts:
             word = np.searchsorted(known, hashes)
             n = sizes[word]
             ends = np.concatenate([[0], np.cumsum(n)])

@@ -9,6 +9,7 @@ summed weights, normalised by the text's length, give the score.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Letters of the Cyrillic and Greek alphabets, and full-width forms, that look like Latin ones.
+#: Letters of the Cyrillic and Greek alphabets that look like Latin ones.
 LOOK_ALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ѕ": "s", "ј": "j",
                "к": "k", "м": "m", "т": "t", "в": "b", "н": "h", "А": "a", "Е": "e", "О": "o", "Р": "p", "С": "c",
                "Х": "x", "У": "y", "І": "i", "Ѕ": "s", "К": "k", "М": "m", "Т": "t", "В": "b", "Н": "h",
@@ -41,8 +42,9 @@ _LOOSE_SIGNS = re.compile(rb"[@$]+(?![A-Za-z0-9])")
 
 def fold(text: str | None) -> str:
     """Lower-case letters and single bytes, everything else a space, with a
-    space at both ends."""
-    data = (text or "").encode()
+    space at both ends.  Full-width and other compatibility forms count as
+    their plain letters."""
+    data = unicodedata.normalize("NFKC", text or "").encode()
     if b"\xd0" in data or b"\xd1" in data or b"\xce" in data or b"\xcf" in data:
         for a, b in _ALIKE:
             data = data.replace(a, b)

@@ -167,3 +167,9 @@ def test_toxic_terms_are_learned_and_seen_through_disguise(spark):
     got = by_id(toxicity.score_toxicity(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), lexicon))
     assert [got[i]["predicted"] for i in range(6)] == [1, 1, 0, 0, 0, 0]
     assert toxicity.learn_lexicon(train, train.limit(0)).weights == {}
+
+
+def test_full_width_insults_are_found():
+    # A made-up insult in full-width letters.
+    automaton = toxicity.Lexicon({"idiot": 5.0}).automaton()
+    assert toxicity.strength(automaton, "you \uff29\uff24\uff29\uff2f\uff34") > 0

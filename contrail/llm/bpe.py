@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from contrail.llm import texts
 from contrail.llm.blocks import blocks_for, by_number, by_row, from_bytes, pack, table, to_bytes
 
 BLOCK_BYTES = 16 << 20
-CHUNK_BYTES = 4 << 20
 _WORDS = [("part", pa.int32()), ("block", pa.int32()), ("words", pa.binary())]
 _IDS = [("block", pa.int32()), ("part", pa.int32()), ("ids", pa.binary())]
 
@@ -34,7 +34,9 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def _tokenizer(text: str):
+@lru_cache(maxsize=1)
+def load_tokenizer(text: str):
+    """The tokenizer of a file's text; a worker process keeps the one it used last."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
     from tokenizers import Tokenizer
 
@@ -45,7 +47,7 @@ def _tokenizer(text: str):
 
 
 def _split(column: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    for _, _, data, offsets in texts.chunks(column, CHUNK_BYTES):
+    for _, _, data, offsets in texts.chunks(column):
         starts, ends, first = texts.words(data, offsets)
         yield data, starts, ends, first, texts.span_hashes(texts.running_sums(data), starts, ends)
 
@@ -86,7 +88,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         coded = pa.chunked_array([c for x in lists for c in x.chunks], pa.binary()).combine_chunks().dictionary_encode()
         if isinstance(coded, pa.ChunkedArray):
             coded = coded.combine_chunks()
-        model, ids = _tokenizer(shared.value), [pa.array([], pa.list_(pa.int32()))]
+        model, ids = load_tokenizer(shared.value), [pa.array([], pa.list_(pa.int32()))]
         words = coded.dictionary.cast(pa.string())
         for i in range(0, len(words), 10_000):
             coded_words = model.encode_batch_fast(words[i:i + 10_000].to_pylist(), add_special_tokens=False)
@@ -141,7 +143,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", name: str =
     place = encoded.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _tokenizer(shared.value)
+        model = load_tokenizer(shared.value)
         pieces = pa.array([model.id_to_token(i) or "" for i in range(model.get_vocab_size())], pa.large_string())
         for batch in batches:
             for i in range(0, batch.num_rows, 500):

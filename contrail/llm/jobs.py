@@ -1,5 +1,5 @@
 """Corpus jobs: each takes a Spark session and a folder with the tables
-``documents``, ``labels`` and ``pages``, and returns its result as a DataFrame."""
+``documents``, ``labels``, ``pages`` and ``embeddings``, and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (bpe, fingerprints, license_scan, mixing, near_dedup, quality_rules, sharding, suffix_dedup,
-                          toxicity, url_filters)
+from contrail.llm import (bpe, collocations, fingerprints, license_scan, mixing, near_dedup, quality_rules, sharding,
+                          suffix_dedup, token_counts, toxicity, url_filters, whitening)
 
 #: Host and path prefixes with their verdicts; the longest that fits wins.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = 24
+#: Documents with more tokens do not fit the context of the models trained here.
+TOKEN_LIMIT = 2048
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +88,23 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     lexicon = toxicity.learn_lexicon(docs, _read(spark, folder, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size in bytes and tokens of every document, and whether it is too long for a model."""
+    counts = token_counts.count_tokens(_read(spark, folder, "documents"), tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return collocations.mine_collocations(_read(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened components, one row each."""
+    rows = whitening.whiten(_read(spark, folder, "embeddings"))
+    return rows.select("vec_id", F.posexplode("whitened").alias("component", "whitened"), "n", "deviation",
+                       "explained", "identity_error").select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "whitened",
+        F.col("explained")[F.col("component")].alias("explained"), "identity_error")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,16 @@ def from_bytes(parts: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(p).read_all() for p in parts])
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """An array's values, compressed for the shuffle."""
+    return zstandard.compress(np.ascontiguousarray(values).tobytes())
+
+
+def loosen(data: bytes, kind) -> np.ndarray:
+    """The flat array packed by ``squeeze``."""
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def by_number(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct number with the places that hold it, in order."""
     order = np.argsort(numbers, kind="stable")

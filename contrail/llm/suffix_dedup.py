@@ -10,8 +10,8 @@ place is not possible, so the work is split first:
    always shows up as a shared anchor.
 2. Anchors are dealt by hash; those that several blocks hold are reported back.
 3. Blocks send the surroundings of shared anchors, once per distinct text, to
-   the anchor's part.  An anchor found in very many blocks is dealt by whole
-   windows instead, so that it spreads over all parts.
+   the anchor's part.  An anchor found in very many blocks is dealt together with
+   the text on either side instead, so that it spreads over all parts.
 4. Each part runs the multi-document construction: strings are extended by one
    symbol each per round, from the last column to the first.  A round's stable
    sort by symbol is the collection's Burrows-Wheeler step, and the lengths of
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.llm import texts
-from contrail.llm.blocks import blocks_for, by_row, from_bytes, pack
+from contrail.llm.blocks import blocks_for, by_number, by_row, from_bytes, loosen, pack, squeeze
 
 ANCHOR = 20
 BLOCK_BYTES = 8 << 20
@@ -122,18 +122,20 @@ def _pack(rows: list[dict], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist(rows, schema=schema)
 
 
-def _by_part(hashes: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
-    part = (hashes % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.flatnonzero(np.diff(part[order])) + 1
-    return [(int(part[x[0]]), x) for x in np.split(order, cuts) if len(x)]
+def _places(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Each hash's part, in the upper half, and 32 bits that tell it from others there."""
+    return (hashes % np.uint64(parts)) << np.uint64(32) | hashes >> np.uint64(32)
+
+
+def _parts(places: np.ndarray) -> np.ndarray:
+    return (places >> np.uint64(32)).astype(np.int64)
 
 
 _ANCHORS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary())])
-_SHARED = pa.schema([("block", pa.int32()), ("hashes", pa.binary()), ("hot", pa.binary())])
+_SHARED = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("hot", pa.binary())])
 _STRINGS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("strings", pa.binary()), ("ids", pa.binary()),
-                      ("of", pa.binary()), ("keys", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
-_CUTS = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
+                      ("of", pa.binary()), ("texts", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
+_CUTS = pa.schema([("block", pa.int32()), ("texts", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -141,7 +143,7 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+    return np.concatenate([np.zeros(0, kind), *(loosen(x, kind) for x in column.to_pylist() if x)])
 
 
 def _surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, length: int):
@@ -159,18 +161,22 @@ def _surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, length:
     return out, text, start - offsets[text]
 
 
-def _windows(strings: np.ndarray, starts: np.ndarray, length: int):
-    """Each string's windows as strings of their own; and which string and start they have."""
-    width = strings.shape[1] - 2
-    out, of = [], []
-    for j in range(width - length + 1):
-        rows = np.flatnonzero((strings[:, width] <= j) & (strings[:, width + 1] >= j + length))
-        one = np.zeros((len(rows), width + 2), np.uint8)
-        one[:, :length] = strings[rows, j:j + length]
-        one[:, width + 1] = length
-        out.append(one)
-        of.append(np.stack([rows, starts[rows] + j]))
-    return np.concatenate(out), *np.concatenate(of, axis=1)
+def _halves(strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each string twice, for the windows that reach far to its anchor's left, and to its right.
+
+    Returns the strings, which of ``strings`` they are, and a hash of the text on that
+    side, which equal windows share.
+    """
+    width, before = strings.shape[1] - 2, length - ANCHOR
+    side = before // 2
+    left, right = strings.copy(), strings.copy()
+    np.minimum(left[:, width + 1], before - side + length, out=left[:, width + 1])
+    np.maximum(right[:, width], side, out=right[:, width])
+    out = np.concatenate([left, right])
+    near = _row_hashes(np.concatenate([strings[:, before - side:before], strings[:, length:length + side]]))
+    near[len(left):] = texts.mix(near[len(left):] + texts.BASE)
+    use = np.flatnonzero(out[:, width + 1].astype(np.int64) - out[:, width] >= length)
+    return out[use], use % max(len(strings), 1), near[use]
 
 
 def _row_hashes(strings: np.ndarray) -> np.ndarray:
@@ -208,11 +214,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for _, _, data, offsets in texts.chunks(from_bytes(table.column("rows").to_pylist()).column("text")):
             found.append(texts.distinct(anchors(data, offsets, length)[1]))
         found = texts.distinct(*found)
-        return _pack([{"part": part, "block": block, "hashes": found[rows].tobytes()}
-                      for part, rows in _by_part(found, blocks)], _ANCHORS)
+        places = texts.distinct(_places(found, blocks))
+        return _pack([{"part": part, "block": block, "hashes": places[rows].astype(np.uint32).tobytes()}
+                      for part, rows in by_number(_parts(places))], _ANCHORS)
 
     def match(table: pa.Table) -> pa.Table:
-        held = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
+        part, held = table.column("part")[0].as_py(), [np.frombuffer(x, np.uint32) for x in table.column("hashes").to_pylist()]
         of = np.repeat(np.arange(len(held)), [len(x) for x in held])
         hashes = np.concatenate(held)
         ranked = np.sort(hashes)
@@ -220,7 +227,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         out = []
         for i, block in enumerate(table.column("block").to_pylist()):
             mine = of == i
-            out.append({"block": block, "hashes": hashes[mine & (counts > 1)].tobytes(),
+            out.append({"block": block, "part": part, "hashes": hashes[mine & (counts > 1)].tobytes(),
                         "hot": hashes[mine & (counts > HOT_BLOCKS)].tobytes()})
         return _pack(out, _SHARED)
 
@@ -228,27 +235,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not table.num_rows:
             return _pack([], _STRINGS)
         block = table.column("block")[0].as_py()
-        common, hot = (np.sort(_joined(shared.column(c), np.uint64)) for c in ("hashes", "hot"))
+        common, hot = (texts.distinct(*(
+            np.frombuffer(x, np.uint32) | np.uint64(part) << np.uint64(32)
+            for part, x in zip(shared.column("part").to_pylist(), shared.column(c).to_pylist()))) for c in ("hashes", "hot"))
         ids, keys, parts = _read(from_bytes(table.column("rows").to_pylist()))
-        picked = [(first, data, offsets, *anchors(data, offsets, length)) for first, data, offsets in parts]
+        number = np.searchsorted(np.unique(keys), keys).astype(np.int32)  # the same whenever the block is read
+        picked = []
+        for first, data, offsets in parts:
+            at, found = anchors(data, offsets, length)
+            picked.append((first, data, offsets, at, _places(found, blocks)))
         every = np.concatenate([h for *_, h in picked] or [np.zeros(0, np.uint64)])
         common = texts.distinct(common, every[texts.later_copies(every)])  # also what only this block repeats
-        strings, row, starts, hashes = [], [], [], []
+        strings, row, starts, places = [], [], [], []
         for first, data, offsets, at, found in picked:
             use = texts.among(found, common)
             if use.any():
                 s, text, start = _surroundings(data, offsets, at[use], length)
-                strings.append(s), row.append(text + first), starts.append(start), hashes.append(found[use])
+                strings.append(s), row.append(text + first), starts.append(start), places.append(found[use])
         if not strings:
             return _pack([], _STRINGS)
-        strings, row, starts, hashes = map(np.concatenate, (strings, row, starts, hashes))
-        busy = texts.among(hashes, hot)
+        strings, row, starts, places = map(np.concatenate, (strings, row, starts, places))
+        busy = texts.among(places, hot)
         if busy.any():
-            more, of, begin = _windows(strings[busy], starts[busy], length)
+            more, of, near = _halves(strings[busy], length)
             strings = np.concatenate([strings[~busy], more])
             row = np.concatenate([row[~busy], row[busy][of]])
-            starts = np.concatenate([starts[~busy], begin])
-            hashes = np.concatenate([hashes[~busy], _row_hashes(more)])
+            starts = np.concatenate([starts[~busy], starts[busy][of]])
+            places = np.concatenate([places[~busy], _places(texts.mix(places[busy][of] + near), blocks)])
         # Of equal strings, the smallest id asks for all; the others are repeats of it.
         same = _row_hashes(strings)
         order = np.lexsort((ids[row], same))
@@ -260,17 +273,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         width = strings.shape[1] - 2
         low, high = strings[later, width].astype(np.int64), strings[later, width + 1].astype(np.int64)
         fits = high - low >= length
-        out = [{"part": block, "block": block, "keys": keys[row[later[fits]]].tobytes(),
-                "starts": (starts[later] + low)[fits].tobytes(), "ends": (starts[later] + high)[fits].tobytes()}]
+        out = [{"part": block, "block": block, "texts": squeeze(number[row[later[fits]]]),
+                "starts": squeeze((starts[later] + low)[fits]), "ends": squeeze((starts[later] + high)[fits])}]
         asking, asked = order[asks], group[asks]
-        part_of = (hashes[lead] % np.uint64(blocks)).astype(np.int64)
-        rows_of = dict(_by_part(part_of[asked].astype(np.uint64), blocks))
-        for part, leads in _by_part(hashes[lead], blocks):
+        part_of = _parts(places[lead])
+        rows_of = dict(by_number(part_of[asked]))
+        for part, leads in by_number(part_of):
             mine = rows_of[part]
-            out.append({"part": part, "block": block, "strings": strings[lead[leads]].tobytes(),
-                        "ids": ids[row[lead[leads]]].tobytes(),
-                        "of": np.searchsorted(leads, asked[mine]).astype(np.int64).tobytes(),
-                        "keys": keys[row[asking[mine]]].tobytes(), "starts": starts[asking[mine]].tobytes()})
+            out.append({"part": part, "block": block, "strings": squeeze(strings[lead[leads]]),
+                        "ids": squeeze(ids[row[lead[leads]]]),
+                        "of": squeeze(np.searchsorted(leads, asked[mine]).astype(np.int32)),
+                        "texts": squeeze(number[row[asking[mine]]]), "starts": squeeze(starts[asking[mine]])})
         return _pack(out, _STRINGS)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -280,9 +293,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         rows = [r for r in rows if r["strings"] is not None]
         if not rows:
             return _pack(out, _CUTS)
-        strings = np.frombuffer(b"".join(r["strings"] for r in rows), np.uint8).reshape(-1, width + 2)
-        found = repeats_by_column(strings[:, :width], strings[:, width], strings[:, width + 1],
-                                  np.frombuffer(b"".join(r["ids"] for r in rows), np.int64), length)
+        strings = np.concatenate([loosen(r["strings"], np.uint8) for r in rows]).reshape(-1, width + 2)
+        ids = [loosen(r["ids"], np.int64) for r in rows]
+        found = repeats_by_column(strings[:, :width], strings[:, width], strings[:, width + 1], np.concatenate(ids), length)
         before = np.zeros_like(found)
         before[1:] = found[:-1]
         after = np.zeros_like(found)
@@ -290,29 +303,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         string, start = np.nonzero((found & ~before).T)
         end = np.nonzero((found & ~after).T)[1] + length
         base = 0
-        for r in rows:
-            n = len(r["ids"]) // 8
-            of = np.frombuffer(r["of"], np.int64) + base
+        for r, own in zip(rows, ids):
+            of = loosen(r["of"], np.int32) + base
             first, last = np.searchsorted(string, of), np.searchsorted(string, of, "right")
             many = last - first
             run = np.repeat(first - (np.cumsum(many) - many), many) + np.arange(many.sum())
-            begin = np.repeat(np.frombuffer(r["starts"], np.int64), many)
+            begin = np.repeat(loosen(r["starts"], np.int64), many)
             if len(run):
-                out.append({"block": r["block"], "keys": np.repeat(np.frombuffer(r["keys"], np.uint64), many).tobytes(),
-                            "starts": (begin + start[run]).tobytes(), "ends": (begin + end[run]).tobytes()})
-            base += n
+                out.append({"block": r["block"], "texts": squeeze(np.repeat(loosen(r["texts"], np.int32), many)),
+                            "starts": squeeze(begin + start[run]), "ends": squeeze(begin + end[run])})
+            base += len(own)
         return _pack(out, _CUTS)
 
     def cut(table: pa.Table, cuts: pa.Table) -> pa.Table:
         table = from_bytes(table.column("rows").to_pylist())
         keys = _read(table)[1]
+        numbers = np.searchsorted(np.unique(keys), keys)
         key, starts, ends = (_joined(cuts.column(c), k) for c, k in
-                             (("keys", np.uint64), ("starts", np.int64), ("ends", np.int64)))
+                             (("texts", np.int32), ("starts", np.int64), ("ends", np.int64)))
         order = np.argsort(key, kind="stable")
         key, starts, ends = key[order], starts[order], ends[order]
         kept, n_bytes, n_removed, n_spans = [], [], [], []
         data, offsets = texts.flat(table.column("text"))
-        for i, name in enumerate(keys):
+        for i, name in enumerate(numbers):
             text = data[offsets[i]:offsets[i + 1]]
             n_bytes.append(len(text))
             a, b = np.searchsorted(key, name), np.searchsorted(key, name, "right")

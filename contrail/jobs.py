@@ -17,20 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import latest, with_seq
+from contrail.operators.key_search import smallest_keys
 from contrail.plans import airports as ap
 from contrail.plans import amendments as am
 from contrail.plans import approx as apx
 from contrail.plans import audits as au
+from contrail.plans import drift
 from contrail.plans import flights as fl
 from contrail.plans import loads
 from contrail.plans import models as md
 from contrail.plans import network as nw
 from contrail.plans import operations as op
 from contrail.plans import publish as pb
+from contrail.plans import repairs
 from contrail.plans import resume as rs
 from contrail.plans import routes as rt
+from contrail.plans import waits
 from contrail.plans.store import store_for
 from contrail.session import fresh_dir
+from contrail.tables import flights as stored_flights
+from contrail.tables import history
+from contrail.tables import routes as stored_routes
+from contrail.tables.versions import version_number
 
 # ---------------------------------------------------------------- routes
 
@@ -399,15 +407,36 @@ def route_delay_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- table maintenance
 
 
-def upsert_flight_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_flight_amendments(spark: SparkSession, source_dir: str,
+                             table: str = "airline_amended.flights") -> DataFrame:
     """The flights table with the amendments merged in.
 
-    The table is loaded first; the merge then rewrites the amended months only.
+    The table is loaded first.  The merge writes the amended months only and then
+    makes them current in one step.
     """
     s = store_for(spark, source_dir)
-    path = s.path("flights")
-    am.merge_into(spark, path, s.amendments())
-    return am.read_amended(spark, path)
+    stored_flights.create(spark, table, s.records())
+    stored_flights.merge(spark, table, s.amendments())
+    return spark.table(table).select(*am.COLUMNS)
+
+
+def add_yearly_files(spark: SparkSession, source_dir: str, stored: str = "2021",
+                     namespace: str = "airline_years") -> DataFrame:
+    """Add yearly files to the flights and routes tables that hold earlier ones.
+
+    The files whose names start with ``stored`` are loaded first.  All others are then
+    added: their months are merged into the stored flights, and their sums to the stored
+    routes.  Returns the flights, each kept, replaced or added.
+    """
+    records = store_for(spark, source_dir).records()
+    flights, routes = f"{namespace}.flights", f"{namespace}.route_sums"
+    first = records.filter(F.col("src_file").startswith(stored))
+    stored_flights.create(spark, flights, first)
+    stored_routes.add_files(spark, routes, first, keep=False)
+    loaded = version_number(spark, flights)
+    stored_flights.merge(spark, flights, stored_routes.new_files(spark, routes, records))
+    stored_routes.add_files(spark, routes, records)
+    return stored_flights.changes(spark, flights, loaded)
 
 
 def publish_tables(spark: SparkSession, source_dir: str, namespace: str = "airline") -> DataFrame:
@@ -561,3 +590,48 @@ def published_day_board(spark: SparkSession, source_dir: str, day: str | None =
     """Publish the tables, then answer one day's board from a session that did not build them."""
     publish_tables(spark, source_dir, namespace)
     return pb.day_board(spark.newSession(), namespace, day)
+
+
+def published_route_board(spark: SparkSession, source_dir: str, origin: str | None = None, dest: str | None = None,
+                          namespace: str = "airline_route_board") -> DataFrame:
+    """Publish the tables, then look up a route and its way back from a session that did not build them."""
+    publish_tables(spark, source_dir, namespace)
+    return pb.route_board(spark.newSession(), namespace, origin, dest)
+
+
+def carrier_delay_vs_rivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier: mean arrival delay, and its distance from the rivals' on the same routes and months."""
+    return waits.carrier_delay_vs_rivals(store_for(spark, source_dir).records())
+
+
+def cancelled_flight_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cancelled flight with the next flown one on its route and the wait for it."""
+    return waits.cancelled_flight_waits(store_for(spark, source_dir).records())
+
+# ---------------------------------------------------------------- new deliveries
+
+
+def propose_airport_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The likeliest reading of every malformed line of the airports file."""
+    s = store_for(spark, source_dir)
+    return repairs.propose_airport_repairs(s.airport_lines(), s.airport_patches())
+
+
+def yearly_file_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source file and column: missing values, and values that no earlier file had."""
+    return drift.yearly_file_drift(store_for(spark, source_dir).records())
+
+
+def flight_key_search(spark: SparkSession, source_dir: str, columns: Sequence[str] = (
+        "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", "TailNum", "CRSDepTime",
+        "CRSArrTime")) -> DataFrame:
+    """Every smallest set of ``columns`` that identifies a flight."""
+    keys = smallest_keys(op.newest_records(store_for(spark, source_dir).records()), columns)
+    return spark.createDataFrame([(",".join(k), len(k)) for k in keys], "key_columns string, n_columns int")
+
+
+def flight_version_history(spark: SparkSession, source_dir: str, table: str = "airline_history.flights") -> DataFrame:
+    """Every version of each flight with the period it held, stored as a table."""
+    s = store_for(spark, source_dir)
+    history.store(spark, table, history.flight_versions(s.records(), s.amendments()))
+    return spark.table(table).select(*history.COLUMNS)

@@ -1,9 +1,10 @@
-"""Merging the amendments feed into the flights-by-day table.
+"""The flights-by-day table with the amendments feed merged in, as one batch.
 
 Each amendment names a flight by its source key and carries new values.
 Per day and flight id the amendment made last wins (latest
 ``amended_at``, ties to the larger ``amend_id``); it replaces the stored
-row whole, or is inserted when the yearly files lacked the flight.
+row whole, or is inserted when the yearly files lacked the flight.  To merge feeds
+into a stored table one after the other, see :mod:`contrail.tables.flights`.
 """
 
 from __future__ import annotations
@@ -48,17 +49,6 @@ def apply_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
     return amended_months(base, amendments).unionByName(untouched.select(*COLUMNS))
 
 
-def merge_into(spark: SparkSession, path: str, amendments: DataFrame) -> None:
-    """Merge the amendments into the flights table stored at ``path``.
-
-    Replaces the folders of the amended months and leaves all others alone.
-    The writer stages the new months and swaps them in when all are written.
-    """
-    merged = amended_months(read_amended(spark, path), amendments)
-    (merged.repartitionByRange("day_key", "flight_id").sortWithinPartitions("month_key", "day_key", "flight_id")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(path))
-
-
 AMENDED_SCHEMA = fl.FLIGHTS_SCHEMA + ", amended_at timestamp"
 
 

@@ -105,3 +105,26 @@ def day_board(spark: SparkSession, namespace: str, day: str | None = None) -> Da
     return (join_small(board, usual, ["Origin", "Dest", "UniqueCarrier"])
             .select("day_key", "flight_id", "UniqueCarrier", *schemas.FLIGHT_DETAIL, "origin_airport", "dest_airport",
                     "carrier_rank", "Avg_delay_arr", "Avg_duration"))
+
+
+def route_board(spark: SparkSession, namespace: str, origin: str | None = None, dest: str | None = None) -> DataFrame:
+    """A route and its way back: ranked carriers, airport details and the last day each carrier flew.
+
+    Everything comes from the published tables ``airports``, ``flights`` and ``routes``.  The
+    pair defaults to the one with the most flights, ties to the smaller codes.  An unknown
+    pair gives no rows.
+    """
+    flights, airports, routes = (spark.table(f"{namespace}.{t}") for t in ("flights", "airports", "routes"))
+    if origin is None or dest is None:
+        busiest = (routes.groupBy("Origin", "Dest").agg(F.sum("N_routes").alias("n"))
+                   .orderBy(F.col("n").desc(), "Origin", "Dest").first())
+        origin, dest = (busiest.Origin, busiest.Dest) if busiest else ("", "")
+    pair = ((F.col("Origin") == origin) & (F.col("Dest") == dest)) | ((F.col("Origin") == dest) & (F.col("Dest") == origin))
+    board = routes.filter(pair)
+    places = airports.filter(F.col("iata").isin(origin, dest))
+    for code, name in (("Origin", "origin"), ("Dest", "dest")):
+        board = join_small(board, places.select(F.col("iata").alias(code), F.col("airport").alias(f"{name}_airport"),
+                                                F.col("city").alias(f"{name}_city")), code)
+    last = flights.filter(pair).groupBy("Origin", "Dest", "UniqueCarrier").agg(F.max("day_key").alias("last_day"))
+    return join_small(board, last, ["Origin", "Dest", "UniqueCarrier"]).select(
+        *routes.columns, "origin_airport", "origin_city", "dest_airport", "dest_city", "last_day")

@@ -95,17 +95,3 @@ def test_board_answers_from_published_tables(spark, sf001):
         LEFT JOIN r ON f.Origin = r.Origin AND f.Dest = r.Dest AND f.UniqueCarrier = r.UniqueCarrier""").df()
     assert_same(board, exp)
     assert pb.day_board(spark.newSession(), "maint_board", "19990101").count() == 0
-
-
-def test_merge_leaves_untouched_months_alone(spark, tmp_path):
-    path = str(tmp_path / "flights")
-    flight = {"UniqueCarrier": "AA", "FlightNum": 1, "Origin": "A", "Dest": "B"}
-    fl.write_flights(fl.latest_flights(records(spark, [{**flight, "DepTime": 100},
-                                                       {**flight, "Month": 2, "DepTime": 200}])), path)
-    before = {m: sorted(f.name for f in (tmp_path / "flights" / f"month_key={m}").glob("*.parquet"))
-              for m in ("202101", "202102")}
-    am.merge_into(spark, path, _amendment(spark, [{"amend_id": 1, "amended_at": dt.datetime(2021, 3, 1), "DepTime": 150}]))
-    after = {m: sorted(f.name for f in (tmp_path / "flights" / f"month_key={m}").glob("*.parquet")) for m in before}
-    assert after["202102"] == before["202102"] and after["202101"] != before["202101"]
-    assert sorted((r.month_key, r.DepTime) for r in am.read_amended(spark, path).collect()) == [
-        ("202101", 150), ("202102", 200)]

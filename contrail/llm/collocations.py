@@ -31,8 +31,8 @@ from contrail.operators import join_small
 from contrail.session import fresh_dir
 
 BUCKETS = 1 << 16
-GROUP_SUFFIXES = 1_000_000
-CHUNK_BYTES = 4 << 20
+GROUP_SUFFIXES = 250_000
+CHUNK_BYTES = 1 << 20
 RANK_PARTS = 64
 UNKNOWN = "und"
 

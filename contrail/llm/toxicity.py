@@ -13,6 +13,8 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from heapq import nsmallest
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -84,15 +86,16 @@ def strength(automaton, text: str | None) -> float:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "toxic", max_labelled: int = MAX_LABELLED, min_texts: int = 4,
+                  label_col: str = "toxic", max_labelled: int = MAX_LABELLED, min_texts: int = 4, min_odds: float = 20,
                   exceptions: Sequence[str] = EXCEPTIONS) -> Lexicon:
     """Learn terms and weights from labelled documents (label 1 is toxic).
 
     At most ``max_labelled`` documents, those with the smallest hashed ids, are
-    read.  A term must be at least nine times as frequent among toxic texts and
-    must explain ``min_texts`` toxic texts that no stronger term explains, which
-    leaves out words that merely stand in copies of one toxic text.  Without
-    toxic examples the lexicon is empty.
+    read.  A term must be at least ``min_odds`` times as frequent among toxic texts
+    and stand in ``min_texts`` different ones.  Texts with the same two words of
+    smallest hash, other than the term, count as copies of one text, so words that
+    merely stand in copies of a toxic text are left out.  Without toxic examples the
+    lexicon is empty.
     """
     truth = (labels.filter(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
              .agg(F.max(label_col).cast("double").alias("label"))
@@ -102,33 +105,33 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean, toxic = Counter(), {}
-            for i, text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                for word in {w for w in fold(text).split(" ") if len(w) > 2}:
-                    if label > 0.5:
-                        toxic.setdefault(word, []).append(i)
-                    else:
-                        clean[word] += 1
+            clean, toxic, kinds = Counter(), Counter(), {}
+            for _, text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                words = {w for w in fold(text).split(" ") if len(w) > 2}
+                if label <= 0.5:
+                    clean.update(words)
+                    continue
+                toxic.update(words)
+                # Two words by each hash, as one of them may be the term itself.
+                first, second = (nsmallest(2, words, key=lambda w: crc32(w.encode(), seed)) for seed in (1, 2))
+                for word in words:
+                    kinds.setdefault(word, set()).add(" ".join(next((w for w in x if w != word), "") for x in (first, second)))
             words = list(clean.keys() | toxic.keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words, pa.string()), pa.array([clean[w] for w in words], pa.int64()),
-                 pa.array([toxic.get(w, []) for w in words], pa.list_(pa.int64()))], ["word", "clean", "toxic"])
+                 pa.array([toxic[w] for w in words], pa.int64()),
+                 pa.array([list(kinds.get(w, ())) for w in words], pa.list_(pa.string()))],
+                ["word", "clean", "toxic", "kinds"])
 
     sizes = truth.agg(F.sum("label"), F.count(F.lit(1))).first()
     n_toxic, n_clean = sizes[0] or 0, (sizes[1] or 0) - (sizes[0] or 0)
-    counts = (chosen.mapInArrow(count, "word string, clean long, toxic array<long>").groupBy("word")
-              .agg(F.sum("clean").alias("clean"), F.flatten(F.collect_list("toxic")).alias("toxic"))
-              .filter(F.size("toxic") >= min_texts))
-    odds = F.log(((F.size("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1)))
-    ranked = (counts.withColumn("weight", odds).filter(F.col("weight") > float(np.log(9)))
-              .orderBy(F.desc("weight"), "word").collect())
-    explained: set[int] = set()
-    weights: dict[str, float] = {}
-    for row in ranked:
-        new = set(row["toxic"]) - explained
-        if len(new) >= min_texts:
-            weights[row["word"]] = float(row["weight"])
-            explained |= new
+    counts = (chosen.mapInArrow(count, "word string, clean long, toxic long, kinds array<string>").groupBy("word")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
+                   F.size(F.array_distinct(F.flatten(F.collect_list("kinds")))).alias("kinds"))
+              .filter(F.col("kinds") >= min_texts))
+    odds = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1)))
+    ranked = counts.withColumn("weight", odds).filter(F.col("weight") > float(np.log(min_odds))).orderBy("word").collect()
+    weights = {r["word"]: float(r["weight"]) for r in ranked}
     lexicon = Lexicon(weights, exceptions=exceptions)
     if weights:
         found = (_strengths(chosen, lexicon).join(F.broadcast(truth), "id").select("strength", "label").toPandas()

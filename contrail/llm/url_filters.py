@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from contrail.llm.texts import mix
 from contrail.session import cut_lineage
 
-#: Hosts known for advertising, gambling, adult content and spam.
-BLOCKED_HOSTS = ("ads-track.example.com", "adult-x.example.com", "casino-win.example.net",
-                 "cheap-pills.example.net", "free-bets.example.net", "spam-farm.example.org")
+#: Sites known for advertising, gambling, adult content and spam, which move between domains.
+BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -38,14 +37,16 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def url_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every rule that could fit a URL, longest first: the host and its parent
-    domains, each with the path's prefixes of the given lengths."""
+    """Every list entry that could fit a URL, longest first: the host and its parent
+    domains, each with the path's prefixes of the given lengths, and the labels of the
+    host, with a space in front that tells them from domains."""
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths)),
                       lambda p: p.isNotNull())
-    keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
+    keys = F.concat(F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p)))),
+                    F.transform(labels, lambda x: F.concat(F.lit(" "), x)))
     ranked = F.array_sort(F.transform(keys, lambda k: F.struct((-F.length(k)).alias("n"), k.alias("key"))))
     return F.when(host != "", F.transform(ranked, lambda x: x["key"])).otherwise(F.array().cast("array<string>"))
 
@@ -126,19 +127,19 @@ def build_cascade(listed_keys: DataFrame, universe: DataFrame) -> list[Bloom]:
     return cascade
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_hosts: Sequence[str] = BLOCKED_HOSTS,
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_sites: Sequence[str] = BLOCKED_SITES,
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Host, path, fitting rule and verdict of every URL.
 
     ``rules`` maps a host and path prefix, such as ``example.com/de/``, to
     ``block`` or ``allow``.  A rule fits its host and all subdomains if the
     path starts with the rule's; the longest wins.  Without a rule, a URL is
-    blocked if its host or a parent domain is among ``blocked_hosts``, and
-    allowed otherwise, as are null URLs and URLs without a host.
+    blocked if a label of its host is among ``blocked_sites``, under whichever
+    domain, and allowed otherwise, as are null URLs and URLs without a host.
     """
     spark = pages.sparkSession
     lists = {"block": [r for r, v in rules.items() if v == "block"],
-             "allow": [r for r, v in rules.items() if v == "allow"], "host_listed": list(blocked_hosts)}
+             "allow": [r for r, v in rules.items() if v == "allow"], "site": [f" {x}" for x in blocked_sites]}
     lengths = sorted({0, *(len(r) - r.index("/") for r in rules if "/" in r)})
     host, path = url_parts(F.col(url_col).cast("string"))
     parts = (pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -169,10 +170,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_hosts: Sequen
 
     kind = pages.schema[id_col].dataType.simpleString()
     found = parts.mapInArrow(run, f"id {kind}, host string, path string, keys array<string>, "
-                                  "block long, allow long, host_listed long")
+                                  "block long, allow long, site long")
     best = F.least(*(F.when(F.col(c) > 0, F.col(c)) for c in ("block", "allow")))
     return (found.withColumn("best", best)
             .select(F.col("id").alias(id_col), "host", "path",
                     F.when(F.col("best").isNotNull(), F.get("keys", F.col("best") - 1)).alias("rule"),
                     F.when(F.col("best").isNotNull(), F.when(F.col("best") == F.col("block"), "block").otherwise("allow"))
-                    .when(F.col("host_listed") > 0, "block").otherwise("allow").alias("verdict")))
+                    .when(F.col("site") > 0, "block").otherwise("allow").alias("verdict")))

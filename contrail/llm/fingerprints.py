@@ -2,14 +2,17 @@
 
 A closed syncmer is a substring whose smallest inner substring, by hash, is its
 first or its last.  That depends on nothing outside it, so equal passages give
-equal anchors wherever they stand and whatever surrounds them.  A fingerprint
-keeps the anchors with the smallest hashes, each with its position, and two
-fingerprints can be compared without the texts.
+equal anchors wherever they stand and whatever surrounds them.  A fingerprint keeps the
+hashes of all anchors in the order of their positions, about a third of the text's
+size, and two fingerprints can be compared without the texts: they are as alike as
+the longest run of anchors that both have in the same order.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +23,8 @@ from pyspark.sql import functions as F
 from contrail.llm import texts
 from contrail.llm.blocks import blocks_for, from_bytes, pack
 
-LENGTH, INNER = 16, 8
-ANCHORS = 96
+LENGTH, INNER = 32, 8
+SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
 
@@ -45,47 +48,59 @@ def syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fingerprints(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """Per text, its anchors as rising ``hash << 32 | position``.
+    """Per text, the hashes of its anchors in text order.
 
     Texts too short for a syncmer have one anchor, the hash of the whole text;
-    empty and null texts have none.
+    empty and null texts have none.  A huge text is read in slices that overlap by
+    less than a syncmer, which finds the same anchors.
     """
     out = []
     for _, _, data, offsets in texts.chunks(column):
+        if len(data) > SLICE_BYTES and len(offsets) == 2:
+            parts = [data[i:i + SLICE_BYTES + LENGTH - 1] for i in range(0, len(data) - LENGTH + 1, SLICE_BYTES)]
+            out.append(np.concatenate([syncmers(x, np.array([0, len(x)]))[1] for x in parts]))
+            continue
         at, hashes = syncmers(data, offsets)
         cut = np.searchsorted(at, offsets)
-        whole = texts.span_hashes(texts.running_sums(data), offsets[:-1], offsets[1:])
-        value = (hashes.astype(np.uint64) << np.uint64(32)) | (
-            at - offsets[np.searchsorted(offsets, at, "right") - 1]).astype(np.uint64)
-        for i, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
-            if a == b:
-                out.append(whole[i:i + 1] >> np.uint64(32) << np.uint64(32) if offsets[i + 1] > offsets[i] else value[:0])
-                continue
-            own = np.sort(value[a:b])
-            hashed = own >> np.uint64(32)
-            out.append(own[np.append(True, hashed[1:] != hashed[:-1])][:ANCHORS])
+        whole = (texts.span_hashes(texts.running_sums(data), offsets[:-1], offsets[1:]) >> np.uint64(32)).astype(np.uint32)
+        out += [hashes[a:b] if b > a else whole[i:i + 1][:offsets[i + 1] - offsets[i]]
+                for i, (a, b) in enumerate(zip(cut[:-1], cut[1:]))]
+    return out
+
+
+def _numbered(anchors: np.ndarray) -> np.ndarray:
+    """Each anchor with how often it has occurred before, so that repeats differ."""
+    order = np.argsort(anchors, kind="stable")
+    ranked = anchors[order]
+    start = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), np.arange(len(ranked)), 0))
+    out = np.empty(len(anchors), np.uint64)
+    out[order] = ranked.astype(np.uint64) << np.uint64(32) | (np.arange(len(ranked)) - start).astype(np.uint64)
     return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of two texts' anchors that both have, from 0 to 1.
+    """The share of two texts' anchors that both have in the same order, from 0 to 1.
 
-    The smallest hashes of both together are a fair sample of all anchors; those
-    that both fingerprints hold count twice against the anchors of each text.
-    Two empty texts are alike.
+    Insertions and deletions shift what follows but keep its order; passages that
+    have changed places count once at most.  Two empty texts are alike.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    both = np.sort(np.concatenate([a >> np.uint64(32), b >> np.uint64(32)]))
-    twice = both[1:] == both[:-1]
-    fresh = np.append(True, ~twice)
-    taken = np.flatnonzero(fresh)[:max(len(a), len(b))]
-    shared = np.append(twice, False)[taken].sum()
-    return float(2 * shared / (len(taken) + shared))
+    _, i, j = np.intersect1d(_numbered(a), _numbered(b), assume_unique=True, return_indices=True)
+    places = j[np.argsort(i)]
+    if (places[1:] > places[:-1]).all():
+        common = len(places)
+    else:
+        ends: list[int] = []  # per length, the smallest end of a rising run
+        for place in places.tolist():
+            at = bisect_left(ends, place)
+            ends[at:at + 1] = [place]
+        common = len(ends)
+    return 2 * common / (len(a) + len(b))
 
 
-def _hex(anchors: np.ndarray) -> str:
-    return anchors.astype(">u8").tobytes().hex()
+def _text(anchors: np.ndarray) -> str:
+    return base64.b64encode(anchors.astype(">u4").tobytes()).decode()
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -107,13 +122,18 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids = source.select(place.cast("double").alias("place"))
     bounds = np.array(sorted(set(ids.approxQuantile("place", [i / blocks for i in range(1, blocks)], 0.1 / blocks))
                              if blocks > 1 else []))
+
+    def begins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column(0).to_numpy(zero_copy_only=False)
+            block = np.searchsorted(bounds, key.astype(float), "right")
+            used = np.unique(block)
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(
+                [key[block == b].min() for b in used], pa.int64())], ["block", "place"])
+
     # Each block also gets the first document of the next one, to end with.
-    number = F.udf(lambda x: int(np.searchsorted(bounds, x, "right")), "int")
-    if len(bounds):
-        starts = (source.select(place.alias("place")).withColumn("block", number(F.col("place").cast("double")))
-                  .groupBy("block").agg(F.min("place")).toPandas().sort_values("block").to_numpy())
-    else:
-        starts = source.agg(F.lit(0), F.min(place)).toPandas().dropna().astype("int64").to_numpy()
+    starts = (source.select(place.alias("place")).mapInArrow(begins, "block long, place long").groupBy("block")
+              .agg(F.min("place")).toPandas().sort_values("block").to_numpy())
     firsts = dict(zip(starts[:, 1].tolist(), np.roll(starts[:, 0], 1).tolist()))
 
     def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +157,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             edited = [column[i][:len(column[i]) - len(column[i]) // 2] + column[j][:len(column[i]) // 2]
                       for i, j in zip(part, following)]
             for i, j, text, mark in zip(part, following, edited, fingerprints(pa.array(edited, pa.string()))):
-                out.append((names[i], len(column[i]), hashlib.sha256(text.encode()).hexdigest(), _hex(marks[i]),
-                            _hex(mark), likeness(marks[i], mark), likeness(marks[i], marks[j])))
+                out.append((names[i], len(column[i]), hashlib.sha256(text.encode()).hexdigest(), _text(marks[i]),
+                            _text(mark), likeness(marks[i], mark), likeness(marks[i], marks[j])))
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=columns)
 

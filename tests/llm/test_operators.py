@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from contrail.llm import (bpe, fingerprints, license_scan, mixing, near_dedup, quality_rules, sharding, suffix_dedup,
@@ -63,13 +65,15 @@ def test_rules_find_the_bad_texts(spark):
 
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.net/x", "http://b.net", "https://m.Example.NET/en/1?q", "x://example.com/de/#a", "no url", "",
-            None, "a://fr.org/fr/", "a://adult-x.example.com/en/1", "a://adult-x.example.com/de/1"]
+            None, "a://fr.org/fr/", "a://adult-x.example.com/en/1", "a://adult-x.example.com/de/1",
+            "a://m.Casino-Win.shop", "a://casino-winner.org/x", "a://x.org/casino-win"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filters.judge_urls(pages, rules).collect()}
     assert [got[i] for i in range(len(urls))] == [
         ("net/", "block"), (None, "allow"), ("example.net/en/", "allow"), ("example.com/de/", "block"), (None, "allow"),
-        (None, "allow"), (None, "allow"), ("org/fr/", "allow"), (None, "block"), ("example.com/de/", "block")]
+        (None, "allow"), (None, "allow"), ("org/fr/", "allow"), (None, "block"), ("example.com/de/", "block"),
+        (None, "block"), (None, "allow"), (None, "allow")]
     assert url_filters.judge_urls(pages.limit(0), rules).count() == 0
 
 
@@ -115,6 +119,33 @@ def test_fingerprints_of_edited_texts(docs, block_bytes):
     assert got[2]["near_next"] > 0.9 and got[3]["near_next"] == 0.0
 
 
+def test_likeness_follows_exact_pieces_and_their_order():
+    pick = random.Random(2)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(3000)]
+    long = " ".join(pick.choice(words) for _ in range(20_000))
+    other = " ".join(pick.choice(words) for _ in range(20_000))
+
+    def like(a, b):
+        return fingerprints.likeness(*fingerprints.fingerprints(pa.array([a, b])))
+
+    n = len(long)
+    for share in (0.01, 0.25, 0.5, 0.9):  # the first part stays; exact pieces of the same length tell how much
+        edited = long[:int(n * share)] + other[:n - int(n * share)]
+        pieces = [{t[i:i + fingerprints.LENGTH] for i in range(len(t) - fingerprints.LENGTH + 1)} for t in (long, edited)]
+        exact = 2 * len(pieces[0] & pieces[1]) / sum(map(len, pieces))
+        assert exact > 0 and abs(like(long, edited) - exact) < 0.02
+    assert like(long, long) == 1 and like("inserted words " + long, long) > 0.99
+    assert 0.49 < like(long, long[n // 2:] + long[:n // 2]) < 0.52
+    assert like("", None) == 1 and like("", "x") == 0 and like("short", "short") == 1
+
+
+def test_huge_texts_have_the_anchors_of_the_whole(monkeypatch):
+    text = [LONG * 90]
+    whole = fingerprints.fingerprints(pa.array(text))[0]
+    monkeypatch.setattr(fingerprints, "SLICE_BYTES", 1000)
+    assert (fingerprints.fingerprints(pa.array(text))[0] == whole).all()
+
+
 def test_ids_and_decoded_texts_equal_the_tokenizers(docs, empty):
     from tokenizers import Tokenizer
 

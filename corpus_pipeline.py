@@ -4,6 +4,10 @@ Five stages, each over all that the one before it kept: quality rules, removal
 of near-duplicates, removal of repeated passages, mixing of the sources, and
 BPE encoding.  Every stage's result is written as Parquet and read back as the
 next stage's input, so a lost executor costs at most one stage.
+
+All stages treat a null text as empty, keep columns they do not know, and give no rows
+for an empty table.  Documents that share an id, a null one included, are kept or
+dropped together.
 """
 
 from __future__ import annotations
@@ -18,18 +22,22 @@ from contrail.session import fresh_dir
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id is among ``chosen``; a null id matches a null id."""
-    ids = chosen.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    docs, ids = docs.alias("docs"), chosen.select("doc_id").alias("ids")
+    return docs.join(ids, F.col("docs.doc_id").eqNullSafe(F.col("ids.doc_id")), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the learned quality rules or the basic limits reject."""
+    """Drop documents that the learned quality rules or the basic limits reject.
+
+    Empty texts are too short and go; copies of one text are judged alike."""
     rules = quality_rules.learn_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _only(docs, quality_rules.judge(quality_rules.text_statistics(docs), rules).filter("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Documents without words have no duplicates and stay."""
     return _only(docs, near_dedup.near_duplicates(docs).filter("kept"))
 
 
@@ -42,11 +50,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = (mixing.mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-              .filter("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    A null source is one of its own; each document is taken twice at most."""
+    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0").alias("mix")
+    joined = docs.alias("docs").join(copies, F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
+    whole = F.struct(*[F.col(f"docs.`{c}`") for c in docs.columns])
+    return joined.select(F.explode(F.array_repeat(whole, F.col("mix.copies").cast("int"))).alias("doc")).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Licence scans: whole texts looked up by the digest of their canonical form.
 
 A text and a known licence match when they are equal after lower-casing,
-dropping copyright lines, unifying spellings that licence guidelines treat as
-the same, and reducing punctuation and white space to single spaces.  Equal
+dropping copyright lines and a title, unifying spellings that licence guidelines
+treat as the same, and reducing punctuation and white space to single spaces.  Equal
 canonical texts have equal digests, so the scan is a hash join.  Besides the
 text as a whole, every line is looked up, as notices are texts of one line.
 """
@@ -10,6 +10,7 @@ text as a whole, every line is looked up, as notices are texts of one line.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,28 +20,33 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "licences": "license
               "favour": "favor", "honour": "honor", "noncommercial": "non commercial", "sublicence": "sublicense",
               "acknowledgement": "acknowledgment", "whilst": "while"}
 
-#: Licence notices and short licence texts by identifier.
-KNOWN_LICENSES = {
+#: Licence notices of one line by identifier.
+NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\")"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
-ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
-DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
-WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
-OR PERFORMANCE OF THIS SOFTWARE."""],
 }
 
+# Lines that copies of a licence have or lack: the copyright line, what follows it, and a title.
+_LOOSE_LINES = (r"^\s*((copyright\b|\(c\)|©).*|all rights reserved\.?"
+                r"|(the )?[\w.-]+( [\w.-]+){0,3} licen[sc]e( \([\w .-]+\))?:?)\s*$")
+
+
+def known_licenses() -> dict[str, list[str]]:
+    """Notices and entire licence texts by identifier; the texts are files in ``licenses``."""
+    out = {name: list(lines) for name, lines in NOTICES.items()}
+    for file in resources.files("contrail.llm").joinpath("licenses").iterdir():
+        if file.name.endswith(".txt"):
+            out.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return out
+
 
 def canonical_lines(text: Column) -> Column:
-    """A text's lines in canonical form, without copyright lines and empty lines."""
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda x: ~x.rlike(r"^\s*(copyright\b|\(c\)|©)"))
+    """A text's lines in canonical form, without copyright lines, titles and empty lines."""
+    lines = F.filter(F.split(F.lower(text), "\n"), lambda x: ~x.rlike(_LOOSE_LINES))
 
     def canonical(line: Column) -> Column:
         line = F.concat(F.lit(" "), F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
@@ -56,15 +62,17 @@ def digest(lines: Column) -> Column:
     return F.sha2(F.array_join(lines, " "), 256)
 
 
-def scan_licenses(docs: DataFrame, licenses: Mapping[str, list[str]] = KNOWN_LICENSES,
+def scan_licenses(docs: DataFrame, licenses: Mapping[str, list[str]] | None = None,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``license`` (of the entire text, else null)
     and ``notices`` (sorted licences of its lines, empty if none).
 
+    ``licenses`` maps identifiers to texts and notices (default ``known_licenses``).
+
     Null and empty texts have no licence.  Repeated ids share what any of
     their rows holds; a null id is matched like any other.
     """
-    known = docs.sparkSession.createDataFrame([(k, t) for k, ts in licenses.items() for t in ts],
+    known = docs.sparkSession.createDataFrame([(k, t) for k, ts in (licenses or known_licenses()).items() for t in ts],
                                               "name string, known_text string")
     known = (known.select("name", digest(canonical_lines(F.col("known_text"))).alias("digest"))
              .groupBy("digest").agg(F.min("name").alias("name")))

@@ -97,12 +97,17 @@ def test_repeats_of_nothing(empty):
 
 
 def test_licenses_match_whole_texts_and_lines(spark):
-    isc = license_scan.KNOWN_LICENSES["ISC"][0]
-    rows = [(1, "Copyright 2020 A Person\n" + isc.upper().replace("\n", " ")), (2, "x\nreleased under the MIT licence!"),
-            (3, None), (4, "released under nothing")]
-    got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert [(got[i]["license"], got[i]["notices"]) for i in range(1, 5)] == [
-        ("ISC", ["ISC"]), (None, ["MIT"]), (None, []), (None, [])]
+    whole = {name: found[-1] for name, found in license_scan.known_licenses().items() if len(found[-1]) > 500}
+    changed = {name: "Copyright 2020 A Person\nAll Rights Reserved.\n" + text.split("\n", 1)[1].upper().replace("  ", "\t")
+               for name, text in whole.items() if name in ("MIT", "ISC", "BSD-3-Clause")}
+    rows = [*whole.items(), *((f"{name} changed", text) for name, text in changed.items()),
+            ("line", "x\nreleased under the MIT licence!"), ("null", None), ("none", "released under nothing"),
+            ("more", whole["MIT"] + "\nand one more condition")]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")))
+    assert len(whole) >= 12 and all(got[name]["license"] == name for name in whole)
+    assert all(got[f"{name} changed"]["license"] == name for name in changed)
+    assert [(got[i]["license"], got[i]["notices"]) for i in ("line", "null", "none", "more")] == [
+        (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700])

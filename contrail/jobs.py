@@ -112,8 +112,13 @@ def carrier_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def get_route(spark: SparkSession, source_dir: str, origin: str | None = None,
-              dest: str | None = None) -> DataFrame:
-    """One route's ranked carriers; default the route with the most records."""
+              dest: str | None = None, table: str | None = None) -> DataFrame:
+    """One route's ranked carriers; default the route with the most records.
+
+    They come from the published routes table named ``table``, or else from the sources.
+    """
+    if table:
+        return rt.get_route(spark.table(table), *((origin, dest) if origin and dest else rt.busiest(spark.table(table))))
     records = store_for(spark, source_dir).records()
     if origin is None or dest is None:
         origin, dest = au.busiest_route(records) or ("", "")
@@ -180,8 +185,10 @@ def flights_by_month(spark: SparkSession, source_dir: str, month: str = "202112"
     return fl.flights_by_month(fl.latest_flights(records), month)
 
 
-def scan_limit(spark: SparkSession, source_dir: str, n: int = 1) -> DataFrame:
-    """Every flight of the first ``n`` days in key order."""
+def scan_limit(spark: SparkSession, source_dir: str, n: int = 1, table: str | None = None) -> DataFrame:
+    """Every flight of the first ``n`` days in key order, from a published table or the sources."""
+    if table:
+        return fl.first_stored_days(spark.table(table), n)
     return fl.first_days(store_for(spark, source_dir).records(), n)
 
 
@@ -219,16 +226,17 @@ def load_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_for(spark, source_dir).stored_airports()
 
 
-def get_airport(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
-    """One airport by code; default the smallest code."""
-    airports = store_for(spark, source_dir).airports()
+def get_airport(spark: SparkSession, source_dir: str, code: str | None = None,
+                table: str | None = None) -> DataFrame:
+    """One airport by code, from a published table or the sources; default the smallest code."""
+    airports = spark.table(table) if table else store_for(spark, source_dir).airports()
     return ap.get_airport(airports, code if code is not None else (ap.smallest_code(airports) or ""))
 
 
 def get_airport_columns(spark: SparkSession, source_dir: str, code: str | None = None,
-                        attributes: Sequence[str] = ("city", "lat", "long")) -> DataFrame:
-    """Chosen attributes of one airport."""
-    airports = store_for(spark, source_dir).airports()
+                        attributes: Sequence[str] = ("city", "lat", "long"), table: str | None = None) -> DataFrame:
+    """Chosen attributes of one airport, from a published table or the sources."""
+    airports = spark.table(table) if table else store_for(spark, source_dir).airports()
     code = code if code is not None else (ap.smallest_code(airports) or "")
     return ap.get_airport_columns(airports, code, list(attributes))
 
@@ -330,9 +338,17 @@ def count_matching(spark: SparkSession, source_dir: str, year: int | None = None
     return au.count_matching(records, year, month, day, flightnum)
 
 
-def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loaded row keys of each table against the source's counts."""
+def reconcile_counts(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """Loaded row keys of each table against the source's counts.
+
+    With ``namespace``, the tables published there are counted as they are; without, the
+    tables are loaded first.
+    """
     s = store_for(spark, source_dir)
+    if namespace:
+        airports, flights, routes = (spark.table(f"{namespace}.{t}") for t in ("airports", "flights", "routes"))
+        return au.reconcile(s.airport_lines(), airports, s.records(), flights,
+                            routes.select(F.col("route_key").alias("row_key")))
     return au.reconcile(s.airport_lines(), s.stored_airports(), s.records(), s.stored_flights(), s.route_cells())
 
 # ---------------------------------------------------------------- network

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contrail.session import cut_lineage
 
@@ -46,92 +45,3 @@ def with_seq(df: DataFrame, order: Sequence, name: str = "seq",
     out = (tagged.join(F.broadcast(starts), "_seq_part")
            .withColumn(name, F.col("_seq_row") - F.col("_seq_first") + F.col("_seq_start") + 1))
     return out.drop("_seq_part", "_seq_row", "_seq_n", "_seq_first", "_seq_start")
-
-
-def _shift_rows(group: list[str], carry: list[str], int_carry: set[str]):
-    """Per partition: each row gets the carried values of the row before it
-    when that row is in the same group; the first row of the partition is
-    marked for the cross-partition fix."""
-    import pandas as pd
-
-    keep = group + carry
-
-    def same_group(cur: pd.DataFrame, before: pd.DataFrame) -> pd.Series:
-        same = pd.Series(True, index=cur.index)
-        for c in group:
-            xn, yn = cur[c].isna(), before[c].isna()
-            xo = cur[c].astype(object).where(~xn, None)
-            yo = before[c].astype(object).where(~yn, None)
-            same &= (xn & yn) | (~xn & ~yn & (xo == yo).astype(bool))
-        return same
-
-    def run(batches):
-        last = None
-        for pdf in batches:
-            pdf = pdf.reset_index(drop=True)
-            for c in int_carry:
-                pdf[c] = pdf[c].astype("Int64")
-            if pdf.empty:
-                for c in carry:
-                    pdf[f"prev_{c}"] = pd.Series(dtype=object)
-                pdf["_head"] = pd.Series(dtype=bool)
-                yield pdf
-                continue
-            cur = pdf[keep].astype(object)
-            head = last if last is not None else pd.DataFrame({c: [None] for c in keep})
-            before = pd.concat([head, cur.iloc[:-1]], ignore_index=True)
-            same = same_group(cur, before)
-            for c in carry:
-                pdf[f"prev_{c}"] = before[c].where(same, None)
-            pdf["_head"] = False
-            if last is None:
-                pdf.loc[0, "_head"] = True
-            last = cur.iloc[-1:].reset_index(drop=True)
-            yield pdf
-    return run
-
-
-def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                  carry: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the row
-    before, in ``order``, within the same ``group`` (null on a group's first row).
-
-    A ``lag`` window would put each group into one task, so a hot group
-    would land whole on one executor.  Here the rows are range-partitioned
-    on group and order (a hot group is split across tasks), checkpointed,
-    and shifted partition by partition in Arrow batches; the first row of
-    each partition then takes the last row of the previous non-empty
-    partition if it is in the same group.  That fix-up table has one row
-    per partition.  ``order`` must make rows unique within a group.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group, order, carry = list(group), list(order), list(carry)
-    keys = group + order
-    tagged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                         .withColumn("_prev_part", F.spark_partition_id())
-                         .withColumn("_prev_row", F.monotonically_increasing_id()))
-    ints = {f.name for f in tagged.schema.fields
-            if f.name in carry and f.dataType.typeName() in ("integer", "long", "short", "byte")}
-    out_schema = T.StructType(list(tagged.schema.fields))
-    for c in carry:
-        out_schema = out_schema.add(f"prev_{c}", tagged.schema[c].dataType, True)
-    out_schema = out_schema.add("_head", "boolean", False)
-    shifted = tagged.mapInPandas(_shift_rows(group, carry, ints), out_schema)
-    w_last = Window.partitionBy("_prev_part").orderBy(F.col("_prev_row").desc())
-    lasts = (tagged.withColumn("_rn", F.row_number().over(w_last)).filter("_rn = 1")
-             .select("_prev_part", *[F.col(c).alias(f"_lg_{c}") for c in group],
-                     *[F.col(c).alias(f"_lc_{c}") for c in carry]))
-    before = Window.orderBy("_prev_part")
-    fix = lasts.select("_prev_part", *[F.lag(f"_lg_{c}").over(before).alias(f"_pg_{c}") for c in group],
-                       *[F.lag(f"_lc_{c}").over(before).alias(f"_pc_{c}") for c in carry],
-                       F.lag("_prev_part").over(before).isNotNull().alias("_has_prev"))
-    joined = shifted.join(F.broadcast(fix), "_prev_part", "left")
-    continues = F.col("_head") & F.coalesce(F.col("_has_prev"), F.lit(False))
-    for c in group:
-        continues = continues & F.col(c).eqNullSafe(F.col(f"_pg_{c}"))
-    cols = [F.col(c) for c in df.columns]
-    for c in carry:
-        cols.append(F.when(F.col("_head"), F.when(continues, F.col(f"_pc_{c}")))
-                    .otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}"))
-    return joined.select(*cols)

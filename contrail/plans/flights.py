@@ -17,12 +17,14 @@ from contrail import schemas
 from contrail.functions import (day_key, flight_id, flight_key, month_key,
                                 pack_json)
 from contrail.operators import latest, with_seq
-from contrail.operators.sequence import with_previous
 
 KEY = ["day_key", "flight_id"]
 COLUMNS = list(schemas.FLIGHTS_BY_DAY)
 KEY_PARTS = ["UniqueCarrier", "Origin", "Dest"]
 
+#: Values that stand in the tail number field when the aircraft is not known.
+UNKNOWN_TAILS = ("", "0", "000000", "UNKNOW")
+
 
 def keyable(records: DataFrame):
     """Condition: the record has a carrier, an origin and a destination."""
@@ -159,6 +161,13 @@ def first_days(records: DataFrame, n: int) -> DataFrame:
     return with_seq(latest_flights(records.filter(upto)), KEY).select(*LOOKUP_COLUMNS)
 
 
+def first_stored_days(flights: DataFrame, n: int) -> DataFrame:
+    """Every flight of the first ``n`` days of a stored flights table, numbered by day and flight."""
+    last = flights.select("day_key").distinct().orderBy("day_key").limit(n).agg(F.max("day_key")).first()[0] or ""
+    upto = (F.col("month_key") <= last[:6]) & (F.col("day_key") <= last)
+    return with_seq(flights.filter(upto), KEY).select(*LOOKUP_COLUMNS)
+
+
 def busiest_day(records: DataFrame) -> str | None:
     """The day key with the most flights, ties to the smaller."""
     row = (records.filter(keyable(records)).groupBy(*DATE).agg(F.count_distinct(flight_id()).alias("n"))
@@ -212,16 +221,18 @@ def _minutes(hhmm: str):
 def aircraft_rotations(flights: DataFrame) -> DataFrame:
     """Each aircraft's legs of a day in departure order, linked to the leg before.
 
-    Over flights with a tail number and a departure time: the previous
+    Over flights with a known aircraft and a departure time: the previous
     leg's flight id, destination and arrival time, the ground minutes
     between that arrival and this departure (clock difference, so an
     overnight gap is negative), and ``continues``, whether this leg leaves
-    from where the previous one landed.  The previous leg is found by
-    :func:`with_previous`, which splits a busy aircraft-day across tasks.
+    from where the previous one landed.  Placeholder tail numbers name no
+    aircraft and are left out, so a window never holds more than what one
+    aircraft flies in a day.
     """
-    legs = flights.filter(F.col("TailNum").isNotNull() & F.col("DepTime").isNotNull())
-    linked = with_previous(legs, ["TailNum", "day_key"], ["DepTime", "flight_id"],
-                           ["flight_id", "Dest", "ArrTime"])
+    tail = F.trim("TailNum")
+    legs = flights.withColumn("TailNum", tail).filter(~tail.isin(*UNKNOWN_TAILS) & F.col("DepTime").isNotNull())
+    day = Window.partitionBy("TailNum", "day_key").orderBy("DepTime", "flight_id")
+    linked = legs.withColumns({f"prev_{c}": F.lag(c).over(day) for c in ("flight_id", "Dest", "ArrTime")})
     return linked.select(
         "day_key", "TailNum", "flight_id", "UniqueCarrier", "Origin", "Dest", "DepTime", "ArrTime",
         "prev_flight_id", "prev_Dest", "prev_ArrTime",
@@ -235,9 +246,6 @@ def aircraft_utilisation(flights: DataFrame) -> DataFrame:
     Built on :func:`aircraft_rotations`.  Block minutes are arrival minus
     departure clock time, wrapped past midnight; ``continuing_share`` is
     the share of legs with a previous leg that leave from where it landed.
-    The counts merge partially per task, so a tail number that holds a
-    large share of all legs (such as a placeholder value) is reduced
-    before it is shuffled.
     """
     legs = aircraft_rotations(flights)
     block = F.when(F.col("ArrTime").isNotNull(),
@@ -348,14 +356,14 @@ SELECT day_key, any_value(month_key) AS month_key, count(*) AS n_flights
 FROM ({LATEST_FLIGHTS_SQL}) GROUP BY day_key"""
 
 AIRCRAFT_ROTATIONS_SQL = f"""
-SELECT day_key, TailNum, flight_id, UniqueCarrier, Origin, Dest, DepTime, ArrTime,
+SELECT day_key, trim(TailNum) AS TailNum, flight_id, UniqueCarrier, Origin, Dest, DepTime, ArrTime,
        lag(flight_id) OVER w AS prev_flight_id, lag(Dest) OVER w AS prev_Dest,
        lag(ArrTime) OVER w AS prev_ArrTime,
        (DepTime // 100 * 60 + DepTime % 100)
          - (lag(ArrTime) OVER w // 100 * 60 + lag(ArrTime) OVER w % 100) AS ground_minutes,
        Origin = lag(Dest) OVER w AS continues
-FROM ({LATEST_FLIGHTS_SQL}) WHERE TailNum IS NOT NULL AND DepTime IS NOT NULL
-WINDOW w AS (PARTITION BY TailNum, day_key ORDER BY DepTime, flight_id)"""
+FROM ({LATEST_FLIGHTS_SQL}) WHERE trim(TailNum) NOT IN {UNKNOWN_TAILS} AND DepTime IS NOT NULL
+WINDOW w AS (PARTITION BY trim(TailNum), day_key ORDER BY DepTime, flight_id)"""
 
 AIRCRAFT_UTILISATION_SQL = f"""
 SELECT TailNum, substr(day_key, 1, 6) AS month_key, count(DISTINCT day_key) AS days_flown,

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.functions import day_key, flight_id
 from contrail.operators import join_small, latest
-from contrail.plans.flights import keyable
+from contrail.plans.flights import UNKNOWN_TAILS, keyable
 
 KEY = list(schemas.FLIGHT_KEY)
 DATE = ["Year", "Month", "DayofMonth"]
 
-#: Values that stand in the tail number field when the aircraft is not known.
-UNKNOWN_TAILS = ("", "0", "000000", "UNKNOW")
-
 
 def known_tail(column: str) -> Column:
     """A tail number without outer spaces; null when it names no aircraft."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from contrail import schemas
 from contrail.operators import join_small
+from contrail.plans import routes as rt
 from contrail.session import shared_dir
 
 
@@ -116,9 +117,7 @@ def route_board(spark: SparkSession, namespace: str, origin: str | None = None,
     """
     flights, airports, routes = (spark.table(f"{namespace}.{t}") for t in ("flights", "airports", "routes"))
     if origin is None or dest is None:
-        busiest = (routes.groupBy("Origin", "Dest").agg(F.sum("N_routes").alias("n"))
-                   .orderBy(F.col("n").desc(), "Origin", "Dest").first())
-        origin, dest = (busiest.Origin, busiest.Dest) if busiest else ("", "")
+        origin, dest = rt.busiest(routes)
     pair = ((F.col("Origin") == origin) & (F.col("Dest") == dest)) | ((F.col("Origin") == dest) & (F.col("Dest") == origin))
     board = routes.filter(pair)
     places = airports.filter(F.col("iata").isin(origin, dest))

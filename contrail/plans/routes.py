@@ -250,6 +250,12 @@ def get_route(report: DataFrame, origin: str, dest: str) -> DataFrame:
             .orderBy("rank"))
 
 
+def busiest(report: DataFrame) -> tuple[str, str]:
+    """The route with the most flights in a report, ties to the smaller codes; two empty codes if there is none."""
+    row = (report.groupBy(*ROUTE).agg(F.sum("N_routes").alias("n")).orderBy(F.col("n").desc(), *ROUTE).first())
+    return (row.Origin, row.Dest) if row else ("", "")
+
+
 def airport_route_summary(report: DataFrame, origin: str) -> DataFrame:
     """Every destination served from ``origin`` with flights, carriers and top carrier."""
     return (report.filter(F.col("Origin") == origin)

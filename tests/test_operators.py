@@ -58,36 +58,3 @@ def test_upsert_replaces_inserts_and_keeps(spark):
     assert got == [("a", 1), ("b", 20), ("c", 31)]
     again = sorted(tuple(r) for r in upsert(upsert(base, upd, ["k"], ["v"]), upd, ["k"], ["v"]).collect())
     assert again == got
-
-
-def _brute_previous(rows, carry_index):
-    """Previous row's value within (group) in (order) order, by sorting in Python."""
-    out = {}
-    ordered = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1], r[2]))
-    prev = None
-    for r in ordered:
-        out[r[2]] = prev[carry_index] if prev is not None and prev[0] == r[0] else None
-        prev = r
-    return out
-
-
-def test_with_previous_hot_group_spans_partitions(spark):
-    from contrail.operators.sequence import with_previous
-    rows = [("hot" if i % 2 == 0 else f"g{i % 7}" if i % 5 else None, i % 13, i, f"v{i}", i * 3)
-            for i in range(4000)]
-    df = spark.createDataFrame(rows, "g string, o int, i int, s string, n int")
-    got = {r.i: (r.prev_s, r.prev_n) for r in
-           with_previous(df, ["g"], ["o", "i"], ["s", "n"], partitions=16).collect()}
-    exp_s = _brute_previous(rows, 3)
-    exp_n = _brute_previous(rows, 4)
-    assert got == {i: (exp_s[i], exp_n[i]) for i in exp_s}
-
-
-@SETTINGS
-@given(st.lists(st.tuples(KEYS, st.integers(0, 3)), min_size=0, max_size=40))
-def test_with_previous_matches_brute_force(spark, rows):
-    from contrail.operators.sequence import with_previous
-    rows = [(k, v, i, f"x{i}") for i, (k, v) in enumerate(rows)]
-    df = spark.createDataFrame(rows, "g string, o int, i int, s string")
-    got = {r.i: r.prev_s for r in with_previous(df, ["g"], ["o", "i"], ["s"], partitions=4).collect()}
-    assert got == _brute_previous(rows, 3)

@@ -12,7 +12,7 @@ from contrail import jobs, schemas
 from contrail.plans import amendments as am
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
-from contrail.tables import flights, routes, versions
+from contrail.tables import flights, routes, sketches, versions
 from contrail.tables.audit import compare_months
 from tests.conftest import assert_same, duck
 from tests.helpers import records
@@ -106,3 +106,37 @@ def test_audit_names_the_faulty_months(spark):
     assert got == {"202101": (3, 3, 0, 0, 0, True), "202102": (3, 2, 1, 0, 0, False),
                    "202103": (3, 3, 0, 0, 1, False), "202104": (3, 3, 1, 1, 0, False)}
     assert {r[0]: r.surplus for r in compare_months(good.limit(0), good).collect()} == dict.fromkeys(got, 3)
+
+
+def test_sketches_count_over_any_files(spark, sf001):
+    source = jobs.store_for(spark, sf001).records()
+    first = source.filter(F.col("src_file").startswith("2021"))
+    assert sketches.add_files(spark, "kept_sketches.keys", first, keep=False)
+    assert sketches.add_files(spark, "kept_sketches.keys", source)
+    assert not sketches.add_files(spark, "kept_sketches.keys", source)
+    names = [r[0] for r in first.select("src_file").distinct().collect()]
+    for files, part in ((None, source), (names, first)):
+        got = {r.key_name: r.distinct_values for r in sketches.distinct_keys(spark, "kept_sketches.keys", files).collect()}
+        for name, columns in sketches.KEYS.items():
+            exact = part.select(*columns).dropna().distinct().count()
+            assert abs(got[name] - exact) <= 0.025 * exact
+
+
+def test_published_tables_answer_like_the_sources(spark, sf001):
+    jobs.publish_tables(spark, sf001, "kept_published")
+    for job, name in ((jobs.get_route, "routes"), (jobs.get_airport, "airports"), (jobs.get_airport_columns, "airports"),
+                      (jobs.scan_limit, "flights")):
+        assert_same(job(spark.newSession(), "no/such/folder", table=f"kept_published.{name}"), job(spark, sf001).toPandas())
+    assert all(r.loaded == e.loaded for r, e in zip(*(sorted(jobs.reconcile_counts(spark, sf001, n).collect())
+                                                      for n in ("kept_published", None))))
+
+
+def test_a_lost_day_is_found_in_published_tables(spark, sf001):
+    from contrail.plans import publish as pb
+
+    jobs.publish_tables(spark, sf001, "kept_faulty")
+    stored = spark.table("kept_faulty.flights")
+    day = stored.agg(F.max("day_key")).first()[0]
+    pb.publish(spark, stored.filter(F.col("day_key") != day), "kept_faulty", "flights", ["month_key"])
+    found = {r.table_name: r.expected - r.loaded for r in jobs.reconcile_counts(spark, sf001, "kept_faulty").collect()}
+    assert found["flights"] == 1 and found["routes"] == 0

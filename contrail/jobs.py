@@ -38,6 +38,7 @@ from contrail.session import fresh_dir
 from contrail.tables import flights as stored_flights
 from contrail.tables import history
 from contrail.tables import routes as stored_routes
+from contrail.tables import sketches
 from contrail.tables.versions import version_number
 
 # ---------------------------------------------------------------- routes
@@ -651,3 +652,9 @@ def flight_version_history(spark: SparkSession, source_dir: str, table: str = "a
     s = store_for(spark, source_dir)
     history.store(spark, table, history.flight_versions(s.records(), s.amendments()))
     return spark.table(table).select(*history.COLUMNS)
+
+
+def distinct_key_sketches(spark: SparkSession, source_dir: str, table: str = "airline_sketches.keys") -> DataFrame:
+    """Estimated distinct days, routes and flights over all files, from sketches stored per file."""
+    sketches.add_files(spark, table, store_for(spark, source_dir).records(), keep=False)
+    return sketches.distinct_keys(spark, table)

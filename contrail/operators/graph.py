@@ -70,7 +70,7 @@ def _add(*vectors: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-5, squarings: int = 1, check_every: int = 8) -> DataFrame:
+             tol: float = 5e-5, squarings: int = 1, check_every: int = 8) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
     ``edges`` has ``src``, ``dst`` and ``w``; ``nodes`` has ``node``.
@@ -83,8 +83,11 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     M^(s-1) u``, so each round advances ``s`` steps and shrinks the error
     by ``damping**s``.  One squaring (the default) joins the sparse edge
     table with itself, about edges times mean degree rows; squaring again
-    would join a nearly dense table with itself, cubic in the node count.  Every ``x`` is at least ``1/N``, so stopping when
-    ``q/(1-q) * |x_k - x_{k-1}|_1 <= tol / N`` (``q = damping**s``) bounds
+    would join a nearly dense table with itself, cubic in the node count.
+
+    Convergence is looked at every ``check_every`` rounds, which shrink the error by
+    ``q = damping**(s * check_every)``.  Every ``x`` is at least ``1/N``, so stopping when
+    ``q/(1-q)`` times the change since the last look is at most ``tol / N`` bounds
     each score's relative error by ``tol``.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
@@ -105,7 +108,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         terms.append(term)
     v = cut_lineage(_add(*terms))
     jump = _small(power)
-    q = damping ** (2 ** squarings)
+    q = damping ** (2 ** squarings * check_every)
     x = v
     rounds = 0
     while True:

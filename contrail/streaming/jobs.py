@@ -13,6 +13,7 @@ from contrail.operators import latest
 from contrail.plans import amendments as am
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
+from contrail.tables import flights as stored_flights
 
 BATCH = "_batch"
 
@@ -87,6 +88,25 @@ def flights_by_day(stream: DataFrame, folder: str) -> DataFrame:
     return fl.read_flights(spark, f"{folder}/table")
 
 
+def keep_flights(stream: DataFrame, table: str, folder: str) -> None:
+    """Merge everything available in a record or amendment stream into a stored flights table.
+
+    Each batch reads and writes only the months it names, and becomes visible in one
+    step.  A later run goes on where this one ended, by the checkpoint in ``folder``, and
+    does not read merged batches again; a batch that is replayed changes nothing.  The
+    table is created by the first batch if there is none.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        put = stored_flights.merge if spark.catalog.tableExists(table) else stored_flights.create
+        put(spark, table, batch)
+        batch.unpersist()
+
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def set_aside_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records the streaming flights load could not key."""
     return batches_of(spark, folder, "set_aside", _ASIDE_SCHEMA).drop(BATCH)

@@ -12,6 +12,7 @@ from contrail import jobs, schemas
 from contrail.plans import amendments as am
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
+from contrail.streaming import jobs as sj
 from contrail.tables import flights, routes, sketches, versions
 from contrail.tables.audit import compare_months
 from tests.conftest import assert_same, duck
@@ -140,3 +141,24 @@ def test_a_lost_day_is_found_in_published_tables(spark, sf001):
     pb.publish(spark, stored.filter(F.col("day_key") != day), "kept_faulty", "flights", ["month_key"])
     found = {r.table_name: r.expected - r.loaded for r in jobs.reconcile_counts(spark, sf001, "kept_faulty").collect()}
     assert found["flights"] == 1 and found["routes"] == 0
+
+
+def test_streams_go_on_where_the_last_run_ended(spark, sf001, tmp_path):
+    store, merged = jobs.store_for(spark, sf001), []
+    # Each file in the landing folder is one batch.
+    source, feed = store.records(), store.amendments()
+    first = F.col("src_file").startswith("2021")
+    source.filter(first).coalesce(1).write.mode("append").parquet(str(tmp_path / "records"))
+    for late in (None, source.filter(~first)):
+        if late is not None:
+            late.coalesce(1).write.mode("append").parquet(str(tmp_path / "records"))
+        sj.keep_flights(sj.record_stream(spark, str(tmp_path / "records")), "kept_stream.flights", str(tmp_path / "a"))
+        merged.append(versions.version_number(spark, "kept_stream.flights"))
+    assert merged == [1, 2]  # the second run merged the new file alone
+    assert_same(spark.table("kept_stream.flights").select(*fl.COLUMNS), duck(sf001).sql(fl.LATEST_FLIGHTS_SQL).df())
+
+    feed.repartition(2).write.parquet(str(tmp_path / "feed"))
+    for place in ("b", "c"):  # a new checkpoint delivers the whole feed again
+        sj.keep_flights(sj.amendment_stream(spark, str(tmp_path / "feed")), "kept_stream.flights", str(tmp_path / place))
+    assert_same(spark.table("kept_stream.flights").select(*am.COLUMNS), duck(sf001).sql(am.UPSERT_AMENDMENTS_SQL).df())
+    assert versions.version_number(spark, "kept_stream.flights") == 4

@@ -24,6 +24,7 @@ from contrail.plans import approx as apx
 from contrail.plans import audits as au
 from contrail.plans import drift
 from contrail.plans import flights as fl
+from contrail.plans import journeys
 from contrail.plans import loads
 from contrail.plans import models as md
 from contrail.plans import network as nw
@@ -377,6 +378,15 @@ def airport_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected parts of the route network, ignoring direction."""
     return nw.airport_components(store_for(spark, source_dir).records())
 
+
+def quickest_journeys(spark: SparkSession, source_dir: str, day: str | None = None,
+                      change_minutes: int = journeys.CHANGE_MINUTES) -> DataFrame:
+    """The quickest journey of one day between all pairs of airports; default the day with the most flights."""
+    records = store_for(spark, source_dir).records()
+    if day is None:
+        day = fl.busiest_day(records) or ""
+    return journeys.quickest_journeys(records, day, change_minutes)
+
 # ---------------------------------------------------------------- approximations
 
 

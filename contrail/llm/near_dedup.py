@@ -6,7 +6,7 @@ variance of the estimate, and stops once no slot can improve.  Texts with equal
 sets collapse to one.  Texts that agree on a whole band of slots are candidates;
 their signatures join them into clusters with a wide margin below the threshold,
 and inside a cluster the links are confirmed on the full sets.  Groups are the
-connected components of the confirmed links.
+connected parts of the confirmed links, found by union-find.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import texts
-from contrail.operators.graph import components
+from contrail.llm.union_find import linked_groups
 from contrail.operators.joins import join_small
 from contrail.session import cut_lineage
 
 SHINGLE = 5
-#: Bands of slots.  A pair of similarity 0.75 misses all bands twice in a million.
+#: Bands of slots.  A pair of similarity 0.75 misses all bands twice in a million, and
+#: sets of three or four shingles about three times in ten thousand.
 BANDS, ROWS = 48, 5
 SLOTS = 241  # a prime above BANDS * ROWS, so that steps of any size visit every slot
 #: Slots of which one byte each is kept to compare signatures, and five standard
@@ -165,10 +166,10 @@ def _confirmed(members: DataFrame, percent: int, group: int) -> DataFrame:
     pivots = large.filter(F.col("id") == F.col("component")).withColumn(
         "part", F.explode(F.filter(F.sequence(F.lit(0), parts - 1), lambda p: p != F.col("part"))))
     star = cut_lineage(check(large.unionByName(pivots), "component", "part"))
-    label = components(star, large.select(F.col("id").alias("node"))).select(
-        F.col("node").alias("id"), F.col("component").alias("label"), F.col("size").alias("label_size"))
-    labelled = large.join(label, "id")
-    main = labelled.groupBy("component").agg(F.max(F.struct("label_size", "label"))["label"].alias("main"))
+    label = linked_groups(star).withColumnRenamed("component", "label")
+    labelled = large.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    main = (labelled.groupBy("component", "label").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("component").agg(F.max(F.struct("n", "label"))["label"].alias("main")))
     rest = (labelled.join(main, "component").filter(F.col("label") != F.col("main")).select(*large.columns))
     chunks = rest.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / group).alias("chunks"))
     rest = rest.join(chunks, "component").withColumn("chunk", F.pmod(F.xxhash64(F.lit(1), "id"), "chunks"))
@@ -207,11 +208,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     crowd = found.filter((F.col("n") > group) & (F.col("id") != F.col("lead"))).select(
         F.col("lead").alias("src"), F.col("id").alias("dst"))
     edges = cut_lineage(close.unionByName(crowd).distinct())
-    clusters = components(edges, edges.select(F.explode(F.array("src", "dst")).alias("node")))
-    members = join_small(source, clusters.withColumnRenamed("node", "id"), "id", "inner").dropDuplicates(["id"])
+    clusters = cut_lineage(linked_groups(edges))
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = join_small(source, clusters.join(sizes, "component"), "id", "inner").dropDuplicates(["id"])
     links = cut_lineage(_confirmed(members, percent, group))
-    groups = components(links, links.select(F.explode(F.array("src", "dst")).alias("node")))
-    named = (leads.select("digest", "id").join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+    named = (leads.select("digest", "id").join(linked_groups(links), "id", "left")
              .select("digest", F.coalesce("component", "id").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (signed.select("id", "n_shingles", "digest").join(named, "digest", "left")

@@ -1,7 +1,7 @@
 """Learned models over the flight records, with Spark MLlib.
 
-Each model is fitted on a random 80% of the usable records and scored on
-the other 20%; the jobs return the held-out records with their scores so
+Each model is fitted on the usable records of about 80% of the flights and
+scored on those of the others; the jobs return the held-out records with their scores so
 the accuracy can be measured against the truth.
 """
 
@@ -31,6 +31,13 @@ def _schedule(records: DataFrame) -> DataFrame:
             .withColumn("arr_hour", F.floor(F.coalesce("CRSArrTime", F.lit(0)) / 100).cast("int")))
 
 
+def _split(records: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out records; all records of one flight fall on the same side."""
+    flight = F.xxhash64(F.lit(seed), *fl.DATE, "UniqueCarrier", "FlightNum", "Origin", "Dest")
+    held_out = F.pmod(flight, F.lit(5)) == 0
+    return records.filter(~held_out), records.filter(held_out)
+
+
 def _features(numeric: list[str]) -> list:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep",
                          stringOrderType="alphabetAsc") for c in CATEGORIES]
@@ -49,7 +56,7 @@ def arr_delay_model(records: DataFrame, seed: int = 7) -> DataFrame:
     """
     usable = _schedule(records).filter(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
     usable = usable.withColumn("dep_delay", F.col("DepDelay").cast("double"))
-    train, test = usable.randomSplit([0.8, 0.2], seed=seed)
+    train, test = _split(usable, seed)
     model = Pipeline(stages=[*_features(["dep_delay"]),
                              LinearRegression(featuresCol="features", labelCol="ArrDelay",
                                               regParam=0.01, solver="l-bfgs")]).fit(train)
@@ -66,7 +73,7 @@ def cancellation_model(records: DataFrame, seed: int = 7) -> DataFrame:
     records with ``p_cancelled``.
     """
     usable = _schedule(records).withColumn("label", F.col("Cancelled").cast("double"))
-    train, test = usable.randomSplit([0.8, 0.2], seed=seed)
+    train, test = _split(usable, seed)
     features = Pipeline(stages=_features([])).fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0]).build()

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from contrail import jobs
+from contrail.plans import models
+from tests.helpers import records
 
 
 def test_arr_delay_beats_mean_predictor(spark, sf01):
@@ -38,3 +40,9 @@ def test_route_clusters_cover_routes(spark, sf01):
     # the within-cluster spread is below the spread around one centre.
     total = len(rows) * 4
     assert sum(r.distance for r in rows) < total
+
+
+def test_repeated_records_of_a_flight_stay_together(spark):
+    rows = [{"UniqueCarrier": "AA", "FlightNum": i % 200, "Origin": "A", "Dest": "B"} for i in range(600)]
+    train, test = (({r.FlightNum for r in part.collect()}) for part in models._split(records(spark, rows), 7))
+    assert not train & test and len(train | test) == 200 and 20 <= len(test) <= 60

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from contrail.operators.key_search import smallest_keys
+from contrail.operators.key_search import _all_agreements, smallest_keys
 
 
 def by_hand(rows, columns):
@@ -30,3 +30,10 @@ def test_every_smallest_key_is_found(spark, seed, n, values):
 def test_repeated_rows_have_no_key(spark):
     df = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "a int, b string")
     assert smallest_keys(df, ["a", "b"]) == []
+
+
+def test_all_rows_are_compared_by_hash_first(spark):
+    # The hash skips nulls, so rows that hold one value in different columns must still differ.
+    df = spark.createDataFrame([(0, None, 1), (1, 1, None), (2, 2, 2), (3, 2, 3)], "_row long, a int, b int")
+    assert _all_agreements(df, 4, ["a", "b"], [0b11]) == set()
+    assert _all_agreements(df, 4, ["a", "b"], [0b01, 0b11]) == {0b01}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.functions import day_key, flight_id
-from contrail.operators import latest
 from contrail.plans import amendments as am
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
@@ -31,22 +30,19 @@ def amendment_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
 
 def run_batches(stream: DataFrame, folder: str,
-                outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                output_mode: str = "append") -> None:
+                outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
     """Run ``stream`` over everything available, one output folder per batch.
 
     Each entry of ``outputs`` turns a micro-batch into rows written to
     ``folder/<name>/_batch=<id>``, replacing that folder if the batch is
-    replayed after a restart.  Progress (and any aggregation state) lives
-    in ``folder/checkpoint``.
+    replayed after a restart.  Progress lives in ``folder/checkpoint``.
+    Each output reads the batch's files, so a large batch is not held in memory.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         for name, make in outputs.items():
             make(batch).write.mode("overwrite").parquet(f"{folder}/{name}/{BATCH}={batch_id}")
-        batch.unpersist()
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -57,11 +53,6 @@ def batches_of(spark: SparkSession, folder: str, name: str, schema: str) -> Data
     return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{folder}/{name}")
 
 
-def latest_aggregates(df: DataFrame, key: list[str]) -> DataFrame:
-    """The newest row per key among update-mode outputs of an aggregation."""
-    return latest(df, key, [BATCH]).drop(BATCH)
-
-
 # ------------------------------------------------------------ flights by day
 
 _FLIGHT_SEQ_SCHEMA = fl.FLIGHTS_SCHEMA + ", src_seq bigint"
@@ -71,20 +62,19 @@ _ASIDE_SCHEMA = "src_seq bigint, src_file string, src_line bigint, reason string
 def flights_by_day(stream: DataFrame, folder: str) -> DataFrame:
     """Keep the flights-by-day table from a record stream; return it at the end.
 
-    Each batch stages its latest-wins rows (with ``src_seq``) and its
+    Each batch stages its keyed rows (with ``src_seq``) and its
     records that cannot be keyed.  The table merges all staged rows by
     latest ``src_seq``, so a record beaten in a later batch never
     reappears and a late record replaces the earlier entry.  The merged
     table is stored by month.
     """
-    run_batches(stream, folder, {
-        "flights": fl.latest_flights_with_seq,
+    needed = dict.fromkeys([*schemas.POSITION_COLUMNS, *schemas.FLIGHT_KEY, *schemas.FLIGHT_DETAIL])
+    run_batches(stream.select(*needed), folder, {
+        "flights": lambda b: fl.keyed_records(b).select(*fl.COLUMNS, "src_seq"),
         "set_aside": fl.set_aside,
     })
     spark = stream.sparkSession
-    staged = batches_of(spark, folder, "flights", _FLIGHT_SEQ_SCHEMA)
-    table = latest(staged, fl.KEY, ["src_seq"]).select(*fl.COLUMNS)
-    fl.write_flights(table, f"{folder}/table")
+    fl.write_latest(batches_of(spark, folder, "flights", _FLIGHT_SEQ_SCHEMA), f"{folder}/table")
     return fl.read_flights(spark, f"{folder}/table")
 
 
@@ -119,39 +109,41 @@ _TAIL_SCHEMA = ("Origin string, Dest string, UniqueCarrier string, TailNum strin
 
 
 def route_report(stream: DataFrame, folder: str) -> DataFrame:
-    """Maintain the route report's partial sums as streaming state.
+    """Maintain the route report from sums that are stored with every batch.
 
-    The stateful aggregation keeps one row per route, carrier and tail
-    (checkpointed with the query) and emits the rows a batch changed; the
-    report is built from the newest row of each group.
+    A batch adds its own sums per route, carrier and tail; a replayed batch
+    replaces them.  The report follows from the sums of all batches, so no
+    group has to stay in memory between batches, however many there are.
     """
-    tails = (rt.routed(stream)
-             .groupBy("Origin", "Dest", "UniqueCarrier", "TailNum")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum("AirTime").alias("air_sum"), F.count("AirTime").alias("air_n"),
-                  F.sum("DepDelay").alias("dep_sum"), F.count("DepDelay").alias("dep_n"),
-                  F.sum("ArrDelay").alias("arr_sum"), F.count("ArrDelay").alias("arr_n")))
-    run_batches(tails, folder, {"tails": lambda b: b}, output_mode="update")
-    spark = stream.sparkSession
-    current = latest_aggregates(batches_of(spark, folder, "tails", _TAIL_SCHEMA),
-                                ["Origin", "Dest", "UniqueCarrier", "TailNum"])
-    return rt.report_from_tails(current.repartition("Origin", "Dest"))
+    group = ["Origin", "Dest", "UniqueCarrier", "TailNum"]
+    values = {"air": "AirTime", "dep": "DepDelay", "arr": "ArrDelay"}
+
+    def tails(batch: DataFrame) -> DataFrame:
+        sums = [f(c).alias(f"{name}_{kind}") for name, c in values.items() for kind, f in (("sum", F.sum), ("n", F.count))]
+        return batch.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *sums)
+
+    run_batches(rt.routed(stream).select(*group, *values.values()), folder, {"tails": tails})
+    stored = batches_of(stream.sparkSession, folder, "tails", _TAIL_SCHEMA).drop(BATCH)
+    merged = stored.groupBy(*group).agg(*[F.sum(c).alias(c) for c in stored.columns if c not in group])
+    return rt.report_from_tails(merged.repartition(*rt.ROUTE))
 
 # ------------------------------------------------------------ running audits
 
 
 def reconcile_counts(stream: DataFrame, folder: str) -> DataFrame:
-    """Per source file: records, distinct days, first and last line received."""
-    per_day = (stream.groupBy("src_file", day_key().alias("day_key"))
-               .agg(F.count(F.lit(1)).alias("records"), F.min("src_line").alias("first_line"),
-                    F.max("src_line").alias("last_line")))
-    run_batches(per_day, folder, {"days": lambda b: b}, output_mode="update")
-    spark = stream.sparkSession
-    current = latest_aggregates(batches_of(
-        spark, folder, "days",
-        "src_file string, day_key string, records bigint, first_line bigint, last_line bigint"),
-        ["src_file", "day_key"])
-    return (current.groupBy("src_file")
+    """Per source file: records, distinct days, first and last line received.
+
+    Each batch stores its counts per file and day, and a replayed batch replaces them.
+    """
+    group = ["src_file", "day_key"]
+    run_batches(stream.select("src_file", day_key().alias("day_key"), "src_line"), folder, {
+        "days": lambda b: b.groupBy(*group).agg(F.count(F.lit(1)).alias("records"), F.min("src_line").alias("first_line"),
+                                                F.max("src_line").alias("last_line"))})
+    stored = batches_of(stream.sparkSession, folder, "days",
+                        "src_file string, day_key string, records bigint, first_line bigint, last_line bigint")
+    per_day = stored.groupBy(*group).agg(F.sum("records").alias("records"), F.min("first_line").alias("first_line"),
+                                         F.max("last_line").alias("last_line"))
+    return (per_day.groupBy("src_file")
             .agg(F.sum("records").cast("long").alias("records"),
                  F.count(F.lit(1)).alias("day_keys"),
                  F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")))
@@ -160,18 +152,16 @@ def reconcile_counts(stream: DataFrame, folder: str) -> DataFrame:
 def daily_counts(stream: DataFrame, folder: str) -> DataFrame:
     """Per day: records and distinct flights, late records counted on their own day.
 
-    No watermark is set, so state is never dropped and a record filed a
-    year late still updates its day.
+    Each batch stores its records per day and flight, and a replayed batch
+    replaces them.  Nothing is dropped for its age, so a record filed a year
+    late still updates its day, and no flight has to stay in memory.
     """
-    keyed = fl.keyable(stream)
-    per_flight = (stream.groupBy(day_key().alias("day_key"), F.when(keyed, flight_id()).alias("flight_id"))
-                  .agg(F.count(F.lit(1)).alias("records")))
-    run_batches(per_flight, folder, {"flights": lambda b: b}, output_mode="update")
-    spark = stream.sparkSession
-    current = latest_aggregates(batches_of(
-        spark, folder, "flights", "day_key string, flight_id string, records bigint"),
-        ["day_key", "flight_id"])
-    return (current.groupBy("day_key")
+    keys = stream.select(day_key().alias("day_key"), F.when(fl.keyable(stream), flight_id()).alias("flight_id"))
+    run_batches(keys, folder, {
+        "flights": lambda b: b.groupBy("day_key", "flight_id").agg(F.count(F.lit(1)).alias("records"))})
+    stored = batches_of(stream.sparkSession, folder, "flights", "day_key string, flight_id string, records bigint")
+    per_flight = stored.groupBy("day_key", "flight_id").agg(F.sum("records").alias("records"))
+    return (per_flight.groupBy("day_key")
             .agg(F.sum("records").cast("long").alias("records"),
                  F.count("flight_id").alias("flights")))
 

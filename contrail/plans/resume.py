@@ -1,27 +1,37 @@
 """A flights load that can stop part-way and resume without loss or repeats.
 
 The records are loaded in batches: each source file, optionally cut into
-blocks of lines.  A batch's latest-wins rows are staged in their own
-folder (overwritten if the batch runs again) and then the batch is
-recorded in a commit log.  A restart skips committed batches.  The final
+blocks of lines.  One Spark job stages the keyed rows of a run of batches in
+a folder named after the first (overwritten if the job runs again) and then
+records each batch in a commit log, so the number of jobs is bounded however
+many batches there are.  A restart skips committed batches.  The final
 table merges all staged batches by latest ``src_seq``, so a record that
 wins in a later batch replaces one committed earlier, across runs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from contrail.operators import latest
 from contrail.plans import flights as fl
 
 
+#: Batches that one job stages at least, and the most jobs of a run.
+JOB_BATCHES, MAX_JOBS = 100, 16
+
+
 class LoadStopped(RuntimeError):
     """The load stopped after committing the requested number of batches."""
 
 
+def _name(batch: tuple[str, int]) -> str:
+    return f"{batch[0]}-{batch[1]:08d}"
+
+
 def batches(records: DataFrame, batch_lines: int | None) -> list[tuple[str, int]]:
     """The batches in load order: ``(src_file, block)``, one per block of lines.
 
@@ -34,10 +44,18 @@ def batches(records: DataFrame, batch_lines: int | None) -> list[tuple[str, int]
     return [(r.src_file, r.block) for r in rows]
 
 
-def _batch_rows(records: DataFrame, src_file: str, block: int, batch_lines: int | None) -> DataFrame:
-    cond = F.col("src_file") == src_file
-    if batch_lines:
-        cond = cond & (F.col("src_line") >= block * batch_lines) & (F.col("src_line") < (block + 1) * batch_lines)
+def _rows_of(records: DataFrame, some: list[tuple[str, int]], batch_lines: int | None) -> DataFrame:
+    """The records of some batches; the bounds per file reach the scan."""
+    blocks: dict[str, list[int]] = {}
+    for src_file, block in some:
+        blocks.setdefault(src_file, []).append(block)
+    cond = F.lit(False)
+    for src_file, found in blocks.items():
+        wanted = F.col("src_file") == src_file
+        if batch_lines:
+            wanted &= ((F.col("src_line") >= min(found) * batch_lines) & (F.col("src_line") < (max(found) + 1) * batch_lines)
+                       & F.floor(F.col("src_line") / batch_lines).isin(found))
+        cond |= wanted
     return records.filter(cond)
 
 
@@ -57,21 +75,17 @@ def load(records: DataFrame, folder: str, batch_lines: int | None = None,
     raising :class:`LoadStopped`, as an interruption would.
     """
     spark = records.sparkSession
-    todo = batches(records, batch_lines)
     done = committed(spark, folder)
-    new = 0
-    for src_file, block in todo:
-        batch = f"{src_file}-{block:08d}"
-        if batch in done:
-            continue
-        rows = _batch_rows(records, src_file, block, batch_lines)
-        fl.latest_flights_with_seq(rows).write.mode("overwrite").parquet(f"{folder}/staged/{batch}")
-        (spark.createDataFrame([(batch,)], "batch string")
+    todo = [b for b in batches(records, batch_lines) if _name(b) not in done]
+    now = todo[:stop_after]
+    size = max(JOB_BATCHES, math.ceil(len(todo) / MAX_JOBS))
+    for some in (now[i:i + size] for i in range(0, len(now), size)):
+        rows = fl.keyed_records(_rows_of(records, some, batch_lines)).select(*fl.COLUMNS, "src_seq")
+        rows.write.mode("overwrite").parquet(f"{folder}/staged/{_name(some[0])}")
+        (spark.createDataFrame([(_name(b),) for b in some], "batch string").coalesce(1)
               .write.mode("append").parquet(f"{folder}/commits"))
-        new += 1
-        if stop_after is not None and new >= stop_after and len(done) + new < len(todo):
-            raise LoadStopped(f"stopped after {new} batches")
-    staged = spark.read.parquet(f"{folder}/staged/*")
-    final = latest(staged, fl.KEY, ["src_seq"]).select(*fl.COLUMNS)
-    fl.write_flights(final, f"{folder}/flights")
+    if len(now) < len(todo):
+        raise LoadStopped(f"stopped after {len(now)} batches")
+    staged = spark.read.schema(f"{fl.FLIGHTS_SCHEMA}, src_seq bigint").parquet(f"{folder}/staged/*")
+    fl.write_latest(staged, f"{folder}/flights")
     return fl.read_flights(spark, f"{folder}/flights")

@@ -95,3 +95,13 @@ def test_board_answers_from_published_tables(spark, sf001):
         LEFT JOIN r ON f.Origin = r.Origin AND f.Dest = r.Dest AND f.UniqueCarrier = r.UniqueCarrier""").df()
     assert_same(board, exp)
     assert pb.day_board(spark.newSession(), "maint_board", "19990101").count() == 0
+
+
+def test_many_batches_are_staged_in_few_jobs(spark, sf001, tmp_path):
+    rec = jobs.store_for(spark, sf001).records()
+    folder = str(tmp_path / "load")
+    got = rs.load(rec, folder, batch_lines=50)
+    n = len(rs.batches(rec, 50))
+    assert len(rs.committed(spark, folder)) == n
+    assert len(list((tmp_path / "load" / "staged").iterdir())) == -(-n // rs.JOB_BATCHES) < n
+    assert_same(got, fl.latest_flights(rec).toPandas())

@@ -67,11 +67,12 @@ def restated_flights(records: DataFrame) -> DataFrame:
     """Flight keys recorded with two or more different contents.
 
     Versions are counted by grouping on every content column (nulls equal
-    to nulls) and then on the flight key; both levels merge partially.
+    to nulls) and then on the flight key.  Nearly all records differ, so they
+    are moved once, by flight key, which serves both levels.
     ``last_seq`` is the record the load keeps.
     """
     keyed = records.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in FLIGHT_KEY]))
-    versions = (keyed.groupBy(*CONTENT)
+    versions = (keyed.repartition(*FLIGHT_KEY).groupBy(*CONTENT)
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq")))
     return (versions.groupBy(*FLIGHT_KEY)
@@ -82,8 +83,11 @@ def restated_flights(records: DataFrame) -> DataFrame:
 
 
 def repeated_records(records: DataFrame) -> DataFrame:
-    """Groups of records identical in every content column (two or more)."""
-    return (records.groupBy(*CONTENT)
+    """Groups of records identical in every content column (two or more).
+
+    Nearly all records differ, so they are moved before they are grouped.
+    """
+    return (records.repartition(*FLIGHT_KEY).groupBy(*CONTENT)
             .agg(F.min("src_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)
             .select("first_seq", *FLIGHT_KEY, "copies"))
@@ -136,14 +140,16 @@ def unknown_tails(records: DataFrame, planes: DataFrame) -> DataFrame:
 
 
 def flight_key_collisions(records: DataFrame) -> DataFrame:
-    """Day and flight id strings built from two or more different components."""
-    parts = (records.filter(fl.keyable(records))
-             .groupBy("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .select(day_key().alias("day_key"), flight_id().alias("flight_id"),
-                     "UniqueCarrier", "FlightNum", "Origin", "Dest", "n"))
-    return (parts.groupBy("day_key", "flight_id")
-            .agg(F.count_distinct("UniqueCarrier", "FlightNum", "Origin", "Dest").alias("components"),
+    """Day and flight id strings built from two or more different components.
+
+    Nearly all records have strings of their own, so they are moved by these once,
+    and only then grouped by components and by strings.
+    """
+    components = ["UniqueCarrier", "FlightNum", "Origin", "Dest"]
+    parts = (fl.keyed_records(records).select(*fl.KEY, *components).repartition(*fl.KEY)
+             .groupBy(*fl.KEY, *components).agg(F.count(F.lit(1)).alias("n")))
+    return (parts.groupBy(*fl.KEY)
+            .agg(F.count(F.lit(1)).alias("components"),
                  F.sum("n").cast("long").alias("records"))
             .filter(F.col("components") >= 2))
 

@@ -9,7 +9,7 @@ from contrail.plans import airports as ap
 from contrail.plans import audits as au
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, plan_text
 from tests.helpers import records
 
 
@@ -75,3 +75,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001).sql(sql).df())
+
+
+def test_records_are_moved_once(spark):
+    df = records(spark, [{"UniqueCarrier": "AA", "FlightNum": 1, "Origin": "ONT", "Dest": "LAS"}])
+    for audit in (au.restated_flights, au.repeated_records, au.flight_key_collisions):
+        assert plan_text(audit(df)).count("Exchange hashpartitioning") == 1

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from contrail.plans import flights as fl
 
+#: Records whose features one task holds.
+PART_ROWS = 500_000
 CATEGORIES = ["Origin", "Dest", "UniqueCarrier", "Month", "DayOfWeek", "dep_hour", "arr_hour"]
 
 
@@ -38,6 +40,11 @@ def _split(records: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return records.filter(~held_out), records.filter(held_out)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """The rows in parts of bounded size, as training holds each part's features in memory."""
+    return rows.repartition(1 + rows.count() // PART_ROWS, "src_seq")
+
+
 def _features(numeric: list[str]) -> list:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep",
                          stringOrderType="alphabetAsc") for c in CATEGORIES]
@@ -57,6 +64,7 @@ def arr_delay_model(records: DataFrame, seed: int = 7) -> DataFrame:
     usable = _schedule(records).filter(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
     usable = usable.withColumn("dep_delay", F.col("DepDelay").cast("double"))
     train, test = _split(usable, seed)
+    train = _spread(train.select("src_seq", *CATEGORIES, "dep_delay", "ArrDelay"))
     model = Pipeline(stages=[*_features(["dep_delay"]),
                              LinearRegression(featuresCol="features", labelCol="ArrDelay",
                                               regParam=0.01, solver="l-bfgs")]).fit(train)
@@ -74,6 +82,7 @@ def cancellation_model(records: DataFrame, seed: int = 7) -> DataFrame:
     """
     usable = _schedule(records).withColumn("label", F.col("Cancelled").cast("double"))
     train, test = _split(usable, seed)
+    train = _spread(train.select("src_seq", *CATEGORIES, "label"))
     features = Pipeline(stages=_features([])).fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0]).build()

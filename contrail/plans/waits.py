@@ -32,19 +32,24 @@ def carrier_delay_vs_rivals(records: DataFrame) -> DataFrame:
         F.try_divide(F.sum("_gap"), compared).alias("delay_gap"))
 
 
-def _next_flown(flights: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Add the first flown flight of the group that leaves with or after each flight.
+def _next_flown(flights: DataFrame, groups: dict[str, list[str]]) -> DataFrame:
+    """The cancelled flights, each with the first flown flight of its groups that leaves with or after it.
 
-    A busy route is looked through day by day.  Where no flight follows on the day, the
-    first one of a later day is taken from a table with one row per group and day.
+    ``groups`` names the columns of each group, the widest first.  A busy route is looked through
+    day by day.  Where no flight follows on the day, the first one of a later day is taken from a
+    table with one row per group and day.  Rows are read from the latest to the earliest, so a
+    running minimum finds what follows each, however many flights a group has.
     """
     flown = F.when((F.col("Cancelled") == 0) & (F.col("Diverted") == 0), F.struct("leaves", "flight_id", "day_key"))
-    rest_of_day = Window.partitionBy(*group, "_day").orderBy("leaves").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    later_days = Window.partitionBy(*group).orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
-    days = (flights.groupBy(*group, "_day").agg(F.min(flown).alias("_first"))
-            .withColumn("_later", F.first("_first", ignorenulls=True).over(later_days)).select(*group, "_day", "_later"))
-    return (flights.withColumn(name, F.min(flown).over(rest_of_day)).join(days, [*group, "_day"])
-            .withColumn(name, F.coalesce(name, "_later")).drop("_later"))
+    finest = list(groups.values())[-1]
+    days = flights.groupBy(*finest, "_day").agg(F.min(flown).alias("_first"))
+    for name, group in groups.items():
+        rest_of_day = Window.partitionBy(*group, "_day").orderBy(F.desc("leaves"))
+        later_days = Window.partitionBy(*group).orderBy(F.desc("_day"))
+        flights = flights.withColumn(name, F.min(flown).over(rest_of_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+        days = days.withColumn(f"{name}_later", F.min("_first").over(later_days.rangeBetween(Window.unboundedPreceding, -1)))
+    found = flights.filter("Cancelled = 1").join(days.drop("_first"), [*finest, "_day"])
+    return found.withColumns({name: F.coalesce(name, f"{name}_later") for name in groups})
 
 
 def cancelled_flight_waits(records: DataFrame) -> DataFrame:
@@ -60,12 +65,12 @@ def cancelled_flight_waits(records: DataFrame) -> DataFrame:
     flights = (latest(with_keys(records.filter(keyable(records))), KEY, ["src_seq"]).withColumn("leaves", leaves)
                .filter(F.col("leaves").isNotNull()).withColumn("_day", F.floor(F.col("leaves") / DAY_MINUTES))
                .select(*KEY, "_day", "leaves", "UniqueCarrier", "Origin", "Dest", "Cancelled", "Diverted"))
-    found = _next_flown(_next_flown(flights, ["Origin", "Dest"], "_next"), ["Origin", "Dest", "UniqueCarrier"], "_own")
+    found = _next_flown(flights, {"_next": ["Origin", "Dest"], "_own": ["Origin", "Dest", "UniqueCarrier"]})
 
     def wait(column: str) -> Column:
         return F.col(f"{column}.leaves") - F.col("leaves")
 
-    return found.filter("Cancelled = 1").select(
+    return found.select(
         *KEY, "UniqueCarrier", "Origin", "Dest", F.col("_next.day_key").alias("next_day_key"),
         F.col("_next.flight_id").alias("next_flight_id"), wait("_next").alias("wait_minutes"),
         wait("_own").alias("own_wait_minutes"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
+from contrail.plans import waits
 from tests.conftest import plan_text
+from tests.helpers import records
 
 JVM_ONLY = ["route_report", "route_report_full", "carrier_frequency", "most_used_model",
             "daily_flight_counts", "restated_flights", "unknown_airport_codes", "airport_traffic",
@@ -14,7 +16,7 @@ JVM_ONLY = ["route_report", "route_report_full", "carrier_frequency", "most_used
 
 
 @pytest.mark.parametrize("name", JVM_ONLY)
-def test_no_python_in_plan(spark, sf001, name):
+def test_no_python_inplan_text(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in plan
@@ -31,3 +33,8 @@ def test_model_join_sees_tail_counts_not_records(spark, sf001):
     # The aggregation by route, carrier and tail sits below the join.
     assert "HashAggregate(keys=[Origin" in plan[join_at:]
 
+
+def test_waits_read_each_group_once(spark):
+    """A frame that ends with its group is summed anew for every row, which a busy route cannot afford."""
+    plan = plan_text(waits.cancelled_flight_waits(records(spark, [{}])))
+    assert "RangeFrame" in plan and "unboundedfollowing" not in plan

@@ -12,6 +12,26 @@ VALUES = fl.COLUMNS[3:]
 COLUMNS = [*fl.KEY, "version", "amend_id", "valid_from", "valid_to", *VALUES]
 
 
+def _given(records: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Every row that gives a flight its values: all records, and each amendment once."""
+    first = fl.keyed_records(records).withColumns({"amend_id": F.lit(None).cast("bigint"),
+                                                   "valid_from": F.lit(None).cast("timestamp"), "_amended": F.lit(False)})
+    once = amendments.filter(fl.keyable(amendments)).dropDuplicates(["amend_id"])
+    later = fl.with_keys(once).withColumns({"src_seq": F.lit(None).cast("bigint"), "valid_from": F.col("amended_at"),
+                                            "_amended": F.lit(True)})
+    columns = [*fl.COLUMNS, "src_seq", "amend_id", "valid_from", "_amended"]
+    return first.select(*columns).unionByName(later.select(*columns))
+
+
+def _numbered(given: DataFrame) -> DataFrame:
+    """The versions among the given rows: of a flight's records only the last written is one."""
+    order = [F.col(c).asc_nulls_first() for c in ("_amended", "valid_from", "amend_id", "src_seq")]
+    flight = Window.partitionBy("month_key", *fl.KEY).orderBy(*order)
+    last = given.withColumn("_rewritten", ~F.lead("_amended", 1, True).over(flight)).filter("NOT _rewritten")
+    return last.withColumns({"version": F.row_number().over(flight).cast("long"),
+                             "valid_to": F.lead("valid_from").over(flight)}).select("month_key", *COLUMNS)
+
+
 def flight_versions(records: DataFrame, amendments: DataFrame) -> DataFrame:
     """One row per flight and version, with the period in which it held.
 
@@ -19,19 +39,13 @@ def flight_versions(records: DataFrame, amendments: DataFrame) -> DataFrame:
     order the amendments were made, whether or not it changes a value.  Repeated
     deliveries count once.  The newest version has no end.
     """
-    first = fl.latest_flights(records).withColumns({"amend_id": F.lit(None).cast("bigint"),
-                                                    "valid_from": F.lit(None).cast("timestamp")})
-    once = amendments.filter(fl.keyable(amendments)).dropDuplicates(["amend_id"])
-    later = fl.with_keys(once).withColumn("valid_from", F.col("amended_at")).select(*first.columns)
-    flight = Window.partitionBy(*fl.KEY).orderBy(F.col("valid_from").asc_nulls_first(), F.col("amend_id").asc_nulls_first())
-    return first.unionByName(later).withColumns({"version": F.row_number().over(flight).cast("long"),
-                                                 "valid_to": F.lead("valid_from").over(flight)})
+    return _numbered(_given(records, amendments))
 
 
-def store(spark: SparkSession, table: str, versions: DataFrame) -> None:
-    """Store the versions by month, in place of any table of that name."""
-    rows = versions.select("month_key", *COLUMNS)
-    switch(spark, table, rows, write_partitions(spark, table, rows, "month_key", fl.KEY), "month_key", keep=False)
+def store(spark: SparkSession, table: str, records: DataFrame, amendments: DataFrame) -> None:
+    """Store the versions of :func:`flight_versions` by month, in place of any table of that name."""
+    folder = write_partitions(spark, table, _given(records, amendments), "month_key", fl.KEY, _numbered)
+    switch(spark, table, flight_versions(records, amendments), folder, "month_key", keep=False)
 
 
 def as_of(versions: DataFrame, moment) -> DataFrame:

@@ -13,6 +13,7 @@ have started on them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,15 @@ def switch(spark: SparkSession, table: str, rows: DataFrame, folder: str, partit
               f"'{_NUMBER}' = '{number}') AS SELECT {columns} FROM {namespace}.{behind}")
 
 
-def write_partitions(spark: SparkSession, table: str, rows: DataFrame, partition: str, sort: list[str]) -> str:
-    """Write changed partitions to a new folder of the table's namespace, sorted, and return it."""
+def write_partitions(spark: SparkSession, table: str, rows: DataFrame, partition: str, sort: list[str],
+                     choose: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Write changed partitions to a new folder of the table's namespace, sorted, and return it.
+
+    ``choose`` makes the stored rows from ``rows`` once those equal in ``sort`` are together,
+    so that its windows over these columns move no row again.
+    """
     folder = f"{namespace_location(spark, table.split('.')[0])}/{table.split('.')[1]}-{uuid.uuid4().hex[:12]}"
-    (rows.repartitionByRange(*[F.col(c) for c in sort]).sortWithinPartitions(partition, *sort)
+    placed = rows.repartitionByRange(*[F.col(c) for c in sort])
+    ((choose(placed) if choose else placed).sortWithinPartitions(partition, *sort)
          .write.partitionBy(partition).parquet(folder))
     return folder

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
+from contrail.plans import flights as fl
 from contrail.plans import waits
+from contrail.tables import history
 from tests.conftest import plan_text
 from tests.helpers import records
 
@@ -38,3 +40,10 @@ def test_waits_read_each_group_once(spark):
     """A frame that ends with its group is summed anew for every row, which a busy route cannot afford."""
     plan = plan_text(waits.cancelled_flight_waits(records(spark, [{}])))
     assert "RangeFrame" in plan and "unboundedfollowing" not in plan
+
+
+def test_stored_versions_are_numbered_in_place(spark):
+    """Versions are chosen where they are stored, without another shuffle."""
+    rows = records(spark, [{}])
+    given = fl.keyed_records(rows).selectExpr("*", "0L AS amend_id", "current_timestamp() AS valid_from", "false AS _amended")
+    assert plan_text(history._numbered(given.repartitionByRange(*fl.KEY))).count("Exchange ") == 1

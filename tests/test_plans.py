@@ -8,6 +8,7 @@ from contrail import jobs
 from contrail.plans import flights as fl
 from contrail.plans import waits
 from contrail.tables import history
+from contrail.tables.audit import day_digests
 from tests.conftest import plan_text
 from tests.helpers import records
 
@@ -47,3 +48,8 @@ def test_stored_versions_are_numbered_in_place(spark):
     rows = records(spark, [{}])
     given = fl.keyed_records(rows).selectExpr("*", "0L AS amend_id", "current_timestamp() AS valid_from", "false AS _amended")
     assert plan_text(history._numbered(given.repartitionByRange(*fl.KEY))).count("Exchange ") == 1
+
+
+def test_audits_compare_single_days(spark):
+    rows = records(spark, [{"UniqueCarrier": "AA", "FlightNum": 1, "Origin": "A", "Dest": "B", "DayofMonth": d} for d in (1, 2)])
+    assert {r.day_key: r.flights for r in day_digests(fl.latest_flights(rows)).collect()} == {"20210101": 1, "20210102": 1}

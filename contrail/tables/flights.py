@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.operators import latest
 from contrail.plans import flights as fl
 from contrail.tables.versions import switch, version_number, write_partitions
 
@@ -22,18 +21,25 @@ COLUMNS = [*fl.COLUMNS, "src_seq", "amended_at", "amend_id", "since", "version"]
 _TYPES = {"src_seq": "bigint", "amended_at": "timestamp", "amend_id": "bigint"}
 
 
-def _delivered(rows: DataFrame) -> DataFrame:
-    """The winning row per flight of one delivery; rows that cannot be keyed are left out."""
+def _delivered(rows: DataFrame, number: int) -> DataFrame:
+    """The rows of one delivery as version ``number`` stores them; rows that cannot be keyed are left out."""
     missing = {c: F.lit(None).cast(t) for c, t in _TYPES.items() if c not in rows.columns}
-    keyed = fl.with_keys(rows.filter(fl.keyable(rows))).withColumns(missing)
-    return latest(keyed.select(*fl.COLUMNS, *_TYPES), fl.KEY, ORDER)
+    return fl.keyed_records(rows).withColumns({**missing, "since": F.lit(number), "version": F.lit(number)}).select(*COLUMNS)
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    """The winning row per flight, with the version in which the flight first appeared."""
+    best = (Window.partitionBy("month_key", *fl.KEY)
+            .orderBy(*[F.col(c).desc_nulls_last() for c in ORDER], "version"))  # of equals, the stored one stays
+    every = best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.withColumns({"since": F.min("since").over(every), "_place": F.row_number().over(best)})
+            .filter("_place = 1").select(*COLUMNS))
 
 
 def create(spark: SparkSession, table: str, records: DataFrame) -> None:
     """Store the flights of ``records`` as ``table``, in place of any table of that name."""
-    number = version_number(spark, table) + 1
-    rows = _delivered(records).withColumns({"since": F.lit(number), "version": F.lit(number)}).select(*COLUMNS)
-    folder = write_partitions(spark, table, rows, "month_key", fl.KEY)
+    rows = _delivered(records, version_number(spark, table) + 1)
+    folder = write_partitions(spark, table, rows, "month_key", fl.KEY, _winners)
     switch(spark, table, rows, folder, "month_key", keep=False)
 
 
@@ -44,18 +50,13 @@ def merge(spark: SparkSession, table: str, delivery: DataFrame) -> bool:
     in which the flight first appeared.
     """
     number = version_number(spark, table) + 1
-    new = _delivered(delivery).withColumns({"since": F.lit(number), "version": F.lit(number)}).select(*COLUMNS)
     months = [r[0] for r in delivery.filter(fl.keyable(delivery)).select(
         F.format_string("%04d%02d", "Year", "Month")).distinct().collect()]
-    stored = spark.table(table).filter(F.col("month_key").isin(months))
-    flight = Window.partitionBy(*fl.KEY)
-    best = flight.orderBy(*[F.col(c).desc_nulls_last() for c in ORDER], "version")  # of equals, the stored one stays
-    merged = (stored.unionByName(new).withColumns({"since": F.min("since").over(flight), "_place": F.row_number().over(best)})
-              .filter("_place = 1").select(*COLUMNS))
-    folder = write_partitions(spark, table, merged, "month_key", fl.KEY)
-    if spark.read.schema(merged.schema).parquet(folder).filter(F.col("version") == number).isEmpty():
+    rows = spark.table(table).filter(F.col("month_key").isin(months)).unionByName(_delivered(delivery, number))
+    folder = write_partitions(spark, table, rows, "month_key", fl.KEY, _winners)
+    if spark.read.schema(rows.schema).parquet(folder).filter(F.col("version") == number).isEmpty():
         return False
-    switch(spark, table, merged, folder, "month_key")
+    switch(spark, table, rows, folder, "month_key")
     return True
 
 

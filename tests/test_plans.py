@@ -7,6 +7,7 @@ import pytest
 from contrail import jobs
 from contrail.plans import flights as fl
 from contrail.plans import waits
+from contrail.tables import flights as stored_flights
 from contrail.tables import history
 from contrail.tables.audit import day_digests
 from tests.conftest import plan_text
@@ -19,7 +20,7 @@ JVM_ONLY = ["route_report", "route_report_full", "carrier_frequency", "most_used
 
 
 @pytest.mark.parametrize("name", JVM_ONLY)
-def test_no_python_inplan_text(spark, sf001, name):
+def test_no_python_in_plan(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in plan
@@ -53,3 +54,10 @@ def test_stored_versions_are_numbered_in_place(spark):
 def test_audits_compare_single_days(spark):
     rows = records(spark, [{"UniqueCarrier": "AA", "FlightNum": 1, "Origin": "A", "Dest": "B", "DayofMonth": d} for d in (1, 2)])
     assert {r.day_key: r.flights for r in day_digests(fl.latest_flights(rows)).collect()} == {"20210101": 1, "20210102": 1}
+
+
+def test_stored_winners_are_chosen_in_place(spark):
+    """The winning rows are chosen where they are stored, without another shuffle."""
+    rows = records(spark, [{}])
+    placed = stored_flights._delivered(rows, 1).repartitionByRange(*fl.KEY)
+    assert plan_text(stored_flights._winners(placed)).count("Exchange ") == 1

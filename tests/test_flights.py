@@ -122,3 +122,10 @@ def test_stored_flight_files_are_in_key_order(spark, sf001, tmp_path):
         for f in files:
             rows = list(zip(*(pq.ParquetFile(f).read(columns=key).column(k).to_pylist() for k in key)))
             assert rows == sorted(rows)
+
+
+def test_day_rows_hold_the_winning_records(spark, sf001):
+    source = jobs.store_for(spark, sf001)
+    held = jobs.day_flight_rows(spark, sf001).selectExpr("day_key", "month_key", "explode(flights)").selectExpr(
+        "day_key", "month_key", "key AS flight_id", "value.*")
+    assert_same(held, source.flights().select(*held.columns).toPandas())

@@ -61,3 +61,9 @@ def test_stored_winners_are_chosen_in_place(spark):
     rows = records(spark, [{}])
     placed = stored_flights._delivered(rows, 1).repartitionByRange(*fl.KEY)
     assert plan_text(stored_flights._winners(placed)).count("Exchange ") == 1
+
+
+def test_day_rows_move_records_once(spark, sf001):
+    """A day's flights are chosen and gathered after one shuffle, and nothing is sorted before it."""
+    plan = plan_text(jobs.day_flight_rows(spark, sf001))
+    assert plan.count("Exchange ") == 1 and "Sort " not in plan[plan.index("Exchange "):]

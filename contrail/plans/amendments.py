@@ -49,6 +49,26 @@ def apply_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
     return amended_months(base, amendments).unionByName(untouched.select(*COLUMNS))
 
 
+_MADE = ["amended", "amended_at", "amend_id"]
+
+
+def _candidates(flights: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Flights and amendments in one layout, with what decides between them."""
+    stored = flights.withColumns({"amended": F.lit(False), "amended_at": F.lit(None).cast("timestamp"),
+                                  "amend_id": F.lit(None).cast("bigint")})
+    new = fl.keyed_records(amendments).withColumn("amended", F.lit(True))
+    return stored.select(*fl.COLUMNS, *_MADE).unionByName(new.select(*fl.COLUMNS, *_MADE))
+
+
+def write_amended(flights: DataFrame, amendments: DataFrame, path: str) -> None:
+    """Store all flights with the amendments merged in, by month, sorted by day and flight.
+
+    The same rows as :func:`apply_amendments`.  Flights and amendments are moved once,
+    together, and the winner is chosen where it is stored.
+    """
+    fl.write_latest(_candidates(flights, amendments), path, order=_MADE, extra=["amended_at"])
+
+
 AMENDED_SCHEMA = fl.FLIGHTS_SCHEMA + ", amended_at timestamp"
 
 

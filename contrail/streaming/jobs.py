@@ -182,6 +182,5 @@ def amendment_upsert(stream: DataFrame, flights: DataFrame, folder: str) -> Data
     run_batches(stream, folder, {"amendments": lambda b: b})
     spark = stream.sparkSession
     staged = batches_of(spark, folder, "amendments", _AMENDMENT_SCHEMA).drop(BATCH)
-    merged = am.apply_amendments(flights, staged)
-    fl.write_flights(merged, f"{folder}/table")
+    am.write_amended(flights, staged, f"{folder}/table")
     return am.read_amended(spark, f"{folder}/table")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
+from contrail.plans import amendments as am
 from contrail.plans import flights as fl
 from contrail.plans import waits
 from contrail.tables import flights as stored_flights
@@ -67,3 +68,10 @@ def test_day_rows_move_records_once(spark, sf001):
     """A day's flights are chosen and gathered after one shuffle, and nothing is sorted before it."""
     plan = plan_text(jobs.day_flight_rows(spark, sf001))
     assert plan.count("Exchange ") == 1 and "Sort " not in plan[plan.index("Exchange "):]
+
+
+def test_amendments_are_merged_in_place(spark):
+    """Stored flights and amendments are moved once, together."""
+    stored = fl.keyed_records(records(spark, [{}])).select(*fl.COLUMNS)
+    feed = records(spark, [{}]).selectExpr("*", "0L AS amend_id", "current_timestamp() AS amended_at")
+    assert plan_text(fl.last_written(am._candidates(stored, feed), am.COLUMNS, am._MADE)).count("Exchange ") == 1

@@ -134,11 +134,13 @@ def reconcile_counts(stream: DataFrame, folder: str) -> DataFrame:
     """Per source file: records, distinct days, first and last line received.
 
     Each batch stores its counts per file and day, and a replayed batch replaces them.
+    Days are made into text once they are counted.
     """
     group = ["src_file", "day_key"]
-    run_batches(stream.select("src_file", day_key().alias("day_key"), "src_line"), folder, {
-        "days": lambda b: b.groupBy(*group).agg(F.count(F.lit(1)).alias("records"), F.min("src_line").alias("first_line"),
-                                                F.max("src_line").alias("last_line"))})
+    run_batches(stream.select("src_file", *fl.DATE, "src_line"), folder, {
+        "days": lambda b: b.groupBy("src_file", *fl.DATE)
+        .agg(F.count(F.lit(1)).alias("records"), F.min("src_line").alias("first_line"), F.max("src_line").alias("last_line"))
+        .select("src_file", day_key().alias("day_key"), "records", "first_line", "last_line")})
     stored = batches_of(stream.sparkSession, folder, "days",
                         "src_file string, day_key string, records bigint, first_line bigint, last_line bigint")
     per_day = stored.groupBy(*group).agg(F.sum("records").alias("records"), F.min("first_line").alias("first_line"),

@@ -7,7 +7,7 @@ import os
 from contrail.plans import flights as fl
 from contrail.plans import routes as rt
 from contrail.streaming import jobs as sj
-from tests.conftest import assert_same
+from tests.conftest import assert_same, plan_text
 from tests.helpers import records
 
 KEY = {"UniqueCarrier": "AA", "FlightNum": 10, "Origin": "ONT", "Dest": "LAS"}
@@ -115,6 +115,17 @@ def test_reconcile_stream_counts_per_file(spark, tmp_path):
     assert got == {"2021-000.csv": (7, 3, 2, 4)}
 
 
+def test_reconcile_batches_count_dates_before_they_become_text(spark, tmp_path, monkeypatch):
+    made = {}
+    run = sj.run_batches
+    monkeypatch.setattr(sj, "run_batches", lambda stream, folder, outputs: (made.update(outputs), run(stream, folder, outputs)))
+    files = _files(spark)
+    sj.reconcile_counts(sj.record_stream(spark, _land(files, str(tmp_path / "l"), 3)), str(tmp_path / "o"))
+    plan = plan_text(made["days"](files[0]))
+    keys = plan[plan.rindex("keys=["):].split("]")[0]
+    assert "Year#" in keys and "format_string" not in keys and "day_key" not in keys
+
+
 def test_batch_failing_midway_is_replayed_once(spark, tmp_path):
     from pyspark.sql import functions as F
     files = _files(spark)

@@ -19,6 +19,14 @@ def test_day_key_pads_and_never_truncates(spark):
     assert [r[0] for r in df.select(day_key()).collect()] == ["20070111", "20071101", "200712304"]
 
 
+def test_day_key_formats_only_dates_of_unusual_width(spark):
+    from contrail.functions import day_key
+    dates = [(2021, 12, 31), (1000, 0, 0), (9999, 99, 99), (999, 1, 2), (12345, 1, 2), (2021, 100, 1), (2021, 1, 100), (-5, 1, 2)]
+    df = spark.createDataFrame(dates, "Year int, Month int, DayofMonth int").select(day_key().alias("day"))
+    assert [r.day for r in df.collect()] == ["%04d%02d%02d" % d for d in dates]
+    assert "ELSE format_string(" in plan_text(df)
+
+
 def test_latest_record_wins_and_unkeyable_are_set_aside(spark):
     df = records(spark, [
         {"UniqueCarrier": "WN", "FlightNum": 2891, "Origin": "SMF", "Dest": "ONT", "DepTime": 700},
